@@ -49,8 +49,18 @@ def road_tile_descriptor_set() -> bytes:
     return descriptor_pb2.FileDescriptorSet(file=[fdp]).SerializeToString()
 
 
-# Message classes by (descriptor set, message name), built once per process.
-_CLASSES: dict = {}
+class _ClassCache(dict):
+    """Generated message classes by (descriptor set, message name), per process.
+
+    It pickles as an empty cache, so shipping this module's functions to
+    Python workers never tries to serialize a generated class.
+    """
+
+    def __reduce__(self):
+        return (_ClassCache, ())
+
+
+_CLASSES = _ClassCache()
 
 
 def message_class(descriptor_set: bytes, message: str):
@@ -191,7 +201,7 @@ def spark_type_of(descriptor, keep: dict | None = None, depth: int = 0):
             element = spark_type_of(field.message_type, sub, depth + 1)
         else:
             element = scalar[field.type]
-        is_repeated = field.label == FD.LABEL_REPEATED
+        is_repeated = field.is_repeated
         out.append(T.StructField(field.name, T.ArrayType(element, False) if is_repeated else element, True))
     missing = set(keep or {}) - {f.name for f in descriptor.fields}
     if missing:
@@ -224,7 +234,7 @@ def message_to_python(message, keep: dict | None = None) -> dict:
         if field.type == FD.TYPE_MESSAGE and field.message_type.GetOptions().map_entry:
             value_field = field.message_type.fields_by_name["value"]
             result[field.name] = {k: convert(value_field, v, sub) for k, v in value.items()}
-        elif field.label == FD.LABEL_REPEATED:
+        elif field.is_repeated:
             result[field.name] = [convert(field, v, sub) for v in value]
         elif field.type == FD.TYPE_MESSAGE and not message.HasField(field.name):
             result[field.name] = None

@@ -168,3 +168,48 @@ def explode_segments(decoded: DataFrame, keep: Sequence[str] = ("tile_id",)) ->
 
 
 SEGMENT_SCHEMA = schemas.SEGMENT
+
+
+def decode_by_descriptor(df: DataFrame, descriptor_set: bytes, message: str,
+                         fields: Sequence[str] | None = None, payload_col: str = "payload",
+                         output_col: str = "decoded", fail: bool = True) -> DataFrame:
+    """Decode ``payload_col`` as ``message`` of any protobuf schema into a nested struct.
+
+    ``descriptor_set`` is a serialized ``FileDescriptorSet``; ``fields`` are
+    dotted paths to keep (``segment.length``), all fields when omitted.
+    Repeated fields become arrays, maps become maps, enums their names. A
+    null or undecodable payload fails the job with ``fail``; otherwise the
+    struct is null and ``decode_error`` says why.
+    """
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    keep = tile_codec.field_tree(fields)
+    descriptor = tile_codec.message_class(descriptor_set, message).DESCRIPTOR
+    struct = tile_codec.spark_type_of(descriptor, keep)
+    arrow_type = to_arrow_type(struct)
+    out = [f for f in df.schema.fields if f.name != payload_col] + [T.StructField(output_col, struct)]
+    if not fail:
+        out.append(T.StructField("decode_error", T.StringType()))
+
+    def run(batches):
+        cls = tile_codec.message_class(descriptor_set, message)
+        for batch in batches:
+            values, errors = [], []
+            for payload in batch.column(payload_col).to_pylist():
+                try:
+                    values.append(tile_codec.message_to_python(tile_codec.parse(cls, payload, None), keep))
+                    errors.append(None)
+                except tile_codec.TileDecodeError:
+                    if fail:
+                        raise
+                    values.append(None)
+                    errors.append("missing" if payload is None else "undecodable")
+            names = [n for n in batch.schema.names if n != payload_col]
+            arrays = [batch.column(n) for n in names] + [pa.array(values, arrow_type)]
+            names.append(output_col)
+            if not fail:
+                arrays.append(pa.array(errors, pa.string()))
+                names.append("decode_error")
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+    return df.mapInArrow(run, T.StructType(out))

@@ -322,3 +322,142 @@ def validate_tile_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Referenced road blobs that are missing, undecodable or fail their checksum."""
     c = Catalog(spark, root)
     return Q.validate_tile_payloads(c.listing(), c.payloads(), c.layers())
+
+
+def decode_payloads_by_descriptor(spark: SparkSession, root: str, layer: str = ROAD_LAYER,
+                                  version: int = VERSION, descriptor_set: bytes | None = None,
+                                  message: str | None = None,
+                                  fields: tuple[str, ...] | None = ("segment",)) -> DataFrame:
+    """Live tiles' payloads decoded by a protobuf descriptor (the road tile schema by default)."""
+    from tessera.functions import tile_codec
+    from tessera.operators import payloads as P
+
+    c = Catalog(spark, root)
+    snap = S.layer_snapshot(c.listing(), layer, version).select("tile_id", "data_handle")
+    fetched = P.fetch_payloads(snap, c.payloads(), fail=True).drop("payload_bytes")
+    return P.decode_by_descriptor(fetched, descriptor_set or tile_codec.road_tile_descriptor_set(),
+                                  message or tile_codec.ROAD_TILE_MESSAGE, fields)
+
+
+def estimate_from_file_store(spark: SparkSession, root: str, layer: str = ROAD_LAYER,
+                             version: int = VERSION, fraction: float = FRACTION,
+                             seed: int | None = SEED, folder: str | None = None) -> DataFrame:
+    """Sampled estimate reading payloads from one file per blob, opening only drawn files.
+
+    Without ``folder``, the blob store is first written as files to a fresh
+    folder below the checkpoint root.
+    """
+    from tessera import session
+    from tessera.sources import file_store
+
+    c = Catalog(spark, root)
+    if folder is None:
+        folder = session.work_path(spark, "blob_files", unique=True)
+        file_store.count_files(file_store.write_blob_files(c.payloads(), folder)).collect()
+    drawn = E.sample_layer(c.listing(), layer, version, fraction, seed)
+    totals = file_store.read_tile_summaries(drawn, folder, fail=True)
+    return E.horvitz_thompson(totals, fraction).select("n_tiles", "n_draws", "estimate")
+
+
+def publish_total_summary(spark: SparkSession, root: str, layer: str = ROAD_LAYER,
+                          version: int = VERSION, output: str | None = None) -> DataFrame:
+    """Publish the exact total in kilometers as one text line in a single-partition location."""
+    from tessera.plans import durable
+
+    return durable.publish_total_summary(spark, root, layer, version, output)
+
+
+def resumable_exact_total(spark: SparkSession, root: str, layer: str = ROAD_LAYER,
+                          version: int = VERSION, state_root: str | None = None) -> DataFrame:
+    """Exact total with durable progress; a restart resumes without double counting."""
+    from tessera.plans import durable
+
+    return durable.resumable_exact_total(spark, root, layer, version, state_root)
+
+
+def incremental_layer_total(spark: SparkSession, root: str, layer: str = ROAD_LAYER,
+                            version: int = VERSION, state_root: str | None = None) -> DataFrame:
+    """Exact total at a version from stored per-tile totals of the previous version."""
+    from tessera import session
+    from tessera.plans import durable
+
+    state_root = state_root or session.work_path(spark, "incremental", unique=True)
+    return durable.incremental_layer_total(spark, root, layer, version, state_root)
+
+
+def ingest_tile_listing(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """Validate and load the raw listing into a table partitioned by layer, quarantining bad rows."""
+    from tessera import session
+    from tessera.plans import tables
+
+    base = table_root or session.work_path(spark, "ingest_listing", unique=True)
+    c = Catalog(spark, root)
+    return tables.ingest_tile_listing(spark, c.path("tile_listing"), c.layers(), c.versions(),
+                                      f"{base}/table", f"{base}/quarantine")
+
+
+def ingest_tile_payloads(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """Load the blob store into a table keyed by handle, quarantining conflicting handles."""
+    from tessera import session
+    from tessera.plans import tables
+
+    base = table_root or session.work_path(spark, "ingest_payloads", unique=True)
+    return tables.ingest_tile_payloads(spark, Catalog(spark, root).payloads(), f"{base}/table",
+                                       f"{base}/quarantine")
+
+
+def decode_segments_table(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """Decode every referenced road blob once into a flat segment table, resumably."""
+    from tessera import session
+    from tessera.plans import tables
+
+    base = table_root or session.work_path(spark, "segments_table", unique=True)
+    c = Catalog(spark, root)
+    return tables.decode_segments_table(spark, c.listing(), c.payloads(), c.layers(), f"{base}/table",
+                                        f"{base}/quarantine", f"{base}/decoded")
+
+
+def snapshot_table_upsert(spark: SparkSession, root: str, layer: str = ROAD_LAYER,
+                          version: int = VERSION, table_path: str | None = None) -> DataFrame:
+    """Merge a layer's changes version by version into a stored snapshot table."""
+    from tessera import session
+    from tessera.plans import tables
+
+    path = table_path or session.work_path(spark, "snapshot_table", unique=True)
+    return tables.snapshot_table_upsert(spark, Catalog(spark, root).listing(), layer, version, path)
+
+
+def snapshot_segments_export(spark: SparkSession, root: str, layer: str = ROAD_LAYER,
+                             version: int = VERSION, parent_level: int = 8,
+                             export_root: str | None = None) -> DataFrame:
+    """Write live segments as a table partitioned by ancestor tile and read it back."""
+    from tessera import session
+    from tessera.plans import tables
+
+    out = export_root or session.work_path(spark, "segments_export", unique=True)
+    c = Catalog(spark, root)
+    return tables.snapshot_segments_export(spark, c.listing(), c.payloads(), c.layers(), layer, version,
+                                           parent_level, out)
+
+
+def exact_layer_total_job(spark: SparkSession, root: str, layer: str = ROAD_LAYER,
+                          version: int = VERSION) -> DataFrame:
+    """The configured exact-total job: resolve catalog, version and layer, compute, log."""
+    from tessera.plans.config import JobConfig
+    from tessera.plans.jobs import exact_job
+
+    config = JobConfig.from_dict({"input_catalogs": {"map": {"path": root, "version": version}},
+                                  "layer": layer})
+    return exact_job(spark, config)
+
+
+def estimate_layer_total_job(spark: SparkSession, root: str, layer: str = ROAD_LAYER,
+                             version: int = VERSION, fraction: float = FRACTION,
+                             seed: int | None = SEED) -> DataFrame:
+    """The configured estimate job: resolve catalog, version and layer, estimate, log."""
+    from tessera.plans.config import JobConfig
+    from tessera.plans.jobs import estimate_job
+
+    config = JobConfig.from_dict({"input_catalogs": {"map": {"path": root, "version": version}},
+                                  "layer": layer, "fraction": fraction, "seed": seed})
+    return estimate_job(spark, config)

@@ -53,3 +53,21 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
         segments.append(uuid.uuid4().hex)
     return "/".join(segments)
 
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the cluster uses."""
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, overwriting any earlier one."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.create(hpath, True).close()
