@@ -21,7 +21,9 @@ from tessera import schemas, session
 from tessera.operators import payloads as P
 from tessera.operators.quality import next_commits
 
-KEPT = F.struct("version", "deleted", "data_handle")
+
+def _kept() -> F.Column:
+    return F.struct("version", "deleted", "data_handle")
 
 
 def read_listing_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -72,7 +74,7 @@ SNAPSHOT_STATE = "tile_id string, version bigint, deleted boolean, data_handle s
 
 def kept_rows(stream: DataFrame, layer: str) -> DataFrame:
     """Per tile of ``layer``: the change row with the greatest version seen so far."""
-    return stream.where(F.col("layer") == F.lit(layer)).groupBy("tile_id").agg(F.max(KEPT).alias("s")) \
+    return stream.where(F.col("layer") == F.lit(layer)).groupBy("tile_id").agg(F.max(_kept()).alias("s")) \
         .select("tile_id", "s.version", "s.deleted", "s.data_handle")
 
 
