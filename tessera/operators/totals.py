@@ -171,43 +171,60 @@ def generalized_vs_detailed_totals(listing: DataFrame, payloads: DataFrame, vers
                        F.coalesce(flagged, F.lit(True)).alias("flagged"))
 
 
-def layer_totals_by_version(listing: DataFrame, payloads: DataFrame, versions: DataFrame,
-                            layer: str) -> DataFrame:
-    """Exact totals of ``layer`` at every catalog version, from one pass over its changes.
+def totals_at_versions(listing: DataFrame, payloads: DataFrame, versions: DataFrame,
+                       layer: str) -> DataFrame:
+    """Exact totals of ``layer`` at each version in ``versions``, from one pass over its changes.
 
     Each distinct change row carries the state it gives its tile (live or not,
     and the blob's numbers); the difference from the tile's previous state is
     a delta, and running sums of the deltas over versions give every
-    snapshot's totals without materializing a snapshot per version. Versions
-    with unreadable live tiles report them in ``bad_tiles`` and get null sums.
+    snapshot's totals without materializing a snapshot per version.
+    Columns: version, n_tiles, empty_tiles, bad_tiles (live tiles whose blob
+    is missing or undecodable), n_segments and total (both over good tiles).
     """
     changes = S.distinct_changes(listing.where(F.col("layer") == F.lit(layer)))
     summaries = P.blob_summaries(payloads).withColumn("_found", F.lit(True))
     joined = changes.join(summaries, "data_handle", "left")
     fault = P.fault_of(F.col("_found").isNotNull(), F.col("decode_error"))
     live = ~F.col("deleted")
+    good = live & fault.isNull()
     state = joined.select(
         "tile_id", "version",
         live.cast("long").alias("s_tiles"),
+        (good & (F.col("n_segments") == 0)).cast("long").alias("s_empty"),
         (live & fault.isNotNull()).cast("long").alias("s_bad"),
-        F.when(live & fault.isNull(), F.col("n_segments")).otherwise(0).cast("long").alias("s_segments"),
-        F.when(live & fault.isNull(), F.col("tile_total")).otherwise(0.0).alias("s_total"))
+        F.when(good, F.col("n_segments")).otherwise(0).cast("long").alias("s_segments"),
+        F.when(good, F.col("tile_total")).otherwise(0.0).alias("s_total"))
     w = Window.partitionBy("tile_id").orderBy("version")
-    names = ["s_tiles", "s_bad", "s_segments", "s_total"]
+    names = ["s_tiles", "s_empty", "s_bad", "s_segments", "s_total"]
     deltas = state.select("version", *[(F.col(n) - F.coalesce(F.lag(n).over(w), F.lit(0)).cast(
         state.schema[n].dataType)).alias(n) for n in names])
     per_version = deltas.groupBy("version").agg(*[F.sum(n).alias(n) for n in names]) \
         .withColumn("layer", F.lit(layer))
     grid = versions.select("version").withColumn("layer", F.lit(layer))
     running = S.running_by_version(per_version, grid, "layer", names)
-    out = running.join(F.broadcast(versions.select("version", "committed_at")), "version")
-    ok = F.coalesce(F.col("s_bad"), F.lit(0)) == 0
-    return out.select(
-        "version", "committed_at",
+    return running.select(
+        "version",
         F.coalesce("s_tiles", F.lit(0)).cast("bigint").alias("n_tiles"),
+        F.coalesce("s_empty", F.lit(0)).cast("bigint").alias("empty_tiles"),
         F.coalesce("s_bad", F.lit(0)).cast("bigint").alias("bad_tiles"),
-        F.when(ok, F.coalesce("s_segments", F.lit(0))).cast("bigint").alias("n_segments"),
-        F.when(ok, F.coalesce("s_total", F.lit(0.0))).cast("double").alias("total"))
+        F.coalesce("s_segments", F.lit(0)).cast("bigint").alias("n_segments"),
+        F.coalesce("s_total", F.lit(0.0)).cast("double").alias("total"))
+
+
+def layer_totals_by_version(listing: DataFrame, payloads: DataFrame, versions: DataFrame,
+                            layer: str) -> DataFrame:
+    """Exact totals of ``layer`` at every catalog version, flagging unreadable tiles.
+
+    A version whose live tiles include unreadable ones reports them in
+    ``bad_tiles`` and gets null n_segments and total instead of failing.
+    """
+    totals = totals_at_versions(listing, payloads, versions, layer)
+    out = totals.join(F.broadcast(versions.select("version", "committed_at")), "version")
+    ok = F.col("bad_tiles") == 0
+    return out.select("version", "committed_at", "n_tiles", "bad_tiles",
+                      F.when(ok, F.col("n_segments")).alias("n_segments"),
+                      F.when(ok, F.col("total")).alias("total"))
 
 
 def tile_length_delta(listing: DataFrame, payloads: DataFrame, layer: str, version_a: int,
