@@ -65,8 +65,7 @@ def test_road_class_and_parent_rollup(spark):
     lst, pay = catalog(spark)
     by_class = {r.road_class: (r.n_segments, r.total_length) for r in
                 TT.length_by_road_class(lst, pay, "roads", 4).collect()}
-    assert by_class == {0: (2, 5.0), 1: (1, 11.0), 3: (1, 4.0), 4: (1, 1.25), 5: (1, 100.0), 2: (0, 0)} or \
-        sum(v[1] for v in by_class.values()) == pytest.approx(sum(y for _, y in expected_tile_totals(4).values()))
+    assert by_class == {0: (2, 5.0), 1: (2, 11.5), 3: (1, 4.0), 4: (1, 1.25), 5: (1, 100.0)}
     rollup = {r.parent_id: (r.n_tiles, r.total_length) for r in
               TT.parent_tile_rollup(lst, pay, layers(spark), "roads", 4, 1).collect()}
     # Level-2 ids 16..19 have parent 4, ids 20..23 parent 5.
