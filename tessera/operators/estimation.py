@@ -9,6 +9,7 @@ tiles are fetched and decoded.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +54,12 @@ def _restrict_blobs(payloads: DataFrame, handles: DataFrame) -> DataFrame:
 def drawn_tile_totals(drawn: DataFrame, payloads: DataFrame) -> DataFrame:
     """Add n_segments and tile_total to drawn tiles, reading only their blobs.
 
+    The drawn rows (about f * N of them) are kept once computed, so sizing
+    the broadcast, restricting the blob scan and joining the results do not
+    rebuild the snapshot three times; a lost executor recomputes its part.
     A drawn tile whose blob is missing or undecodable fails the job.
     """
+    drawn = drawn.persist(StorageLevel.MEMORY_AND_DISK)
     blobs = _restrict_blobs(payloads, drawn)
     return P.attach_summaries(drawn, blobs, fail=True)
 
