@@ -1,7 +1,7 @@
 """Near-duplicate documents by consistent weighted sampling of TF-IDF shingles.
 
 A document is the weighted set of its five-word shingles: how often a shingle
-occurs in it, times the logarithm of how rare the shingle is in the corpus.
+occurs in it, times a weight that grows with the logarithm of its rarity.
 Improved consistent weighted sampling draws shingles so that two documents
 agree in a draw with a probability that is their weighted Jaccard similarity.
 Draws are joined in bands, and candidates are verified with that similarity.
@@ -50,13 +50,17 @@ class ShingleSets:
 
 
 class Rarity:
-    """Inverse document frequencies: of common shingles from a table, one value for the rest."""
+    """Inverse document frequencies, from 1 for a shingle of all documents to 2 for a rare one.
+
+    The range is narrow because a large group of near copies makes its own
+    shingles common; they must still outweigh the few words that its members change.
+    """
 
     def __init__(self, shingles: list[int], found_in: list[int], documents: int) -> None:
         order = np.argsort(np.array(shingles, np.uint32))
         self.shingles = np.append(np.array(shingles, np.uint32)[order], np.uint32(0xFFFFFFFF))
         share = np.append(np.array(found_in, float)[order] / max(documents, 1), COMMON)
-        self.weights = np.log1p(1 / np.maximum(share, COMMON)).astype(np.float32)
+        self.weights = (1 + np.log(np.clip(share, COMMON, 1)) / np.log(COMMON)).astype(np.float32)
 
     def __call__(self, shingles: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
@@ -174,13 +178,18 @@ class Sampler:
         return out
 
 
-def weighted_jaccard(a: bytes, b: bytes, rare: Rarity) -> float:
-    """Similarity of two stored sets, each a sorted run of shingles, repeated as often as they occur."""
+def likeness(a: bytes, b: bytes, rare: Rarity) -> float:
+    """Similarity of two stored sets, each a sorted run of shingles, repeated as often as they occur.
+
+    This is the weighted Jaccard similarity, or the plain one if that is greater:
+    texts that share most of their shingles are near copies however common these are.
+    """
     x, nx = np.unique(np.frombuffer(a, np.uint32), return_counts=True)
     y, ny = np.unique(np.frombuffer(b, np.uint32), return_counts=True)
     shared, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
     both = float((np.minimum(nx[i], ny[j]) * rare(shared)).sum())
-    return both / (float((nx * rare(x)).sum()) + float((ny * rare(y)).sum()) - both)
+    weighted = both / (float((nx * rare(x)).sum()) + float((ny * rare(y)).sum()) - both)
+    return max(weighted, len(shared) / (len(x) + len(y) - len(shared)))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -251,7 +260,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rare = Rarity(*known.value)
         for batch in batches:
-            alike = [weighted_jaccard(x.as_py(), y.as_py(), rare) >= similarity
+            alike = [likeness(x.as_py(), y.as_py(), rare) >= similarity
                      for x, y in zip(batch.column("left"), batch.column("right"), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
