@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"  # stands for a space before a word, as in the vocabulary
 UNKNOWN_PENALTY = 10.0  # below the least score in the vocabulary
-MOST_WORDS = 1_000_000
+MOST_WORDS = 300_000
 
 
 def unigram_vocabulary(model: str) -> list[tuple[str, float]]:

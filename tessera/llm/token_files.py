@@ -71,7 +71,7 @@ class WordEncoder:
     distinct word is encoded once and texts are put together from their words.
     """
 
-    def __init__(self, spec: str, end_id: int, most_words: int = 1_000_000) -> None:
+    def __init__(self, spec: str, end_id: int, most_words: int = 300_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

@@ -69,7 +69,7 @@ class Lexicon:
     def weight(self, token: str) -> float:
         """1 for a term, NEAR for a misspelled one, 0 for any other token; marks around it don't count."""
         if token not in self.known:
-            if len(self.known) > 1_000_000:
+            if len(self.known) > 300_000:
                 self.known.clear()
             word, state = EDGES.sub("", token), self.start
             for char in word:
