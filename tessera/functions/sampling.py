@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 SCALE = 2 ** 52
 TAIL = 1e-12
-MIN_FRACTION = 1e-9
-MAX_FRACTION = 10.0
 
 
 def check_fraction(fraction: float) -> float:
@@ -29,8 +27,6 @@ def check_fraction(fraction: float) -> float:
         raise ValueError(f"sampling fraction must be a number, got {fraction!r}") from None
     if not math.isfinite(value) or value <= 0:
         raise ValueError(f"sampling fraction must be finite and > 0, got {fraction!r}")
-    if not MIN_FRACTION <= value <= MAX_FRACTION:
-        raise ValueError(f"sampling fraction must lie in [{MIN_FRACTION}, {MAX_FRACTION}], got {value}")
     return value
 
 
@@ -41,12 +37,13 @@ def poisson_thresholds(fraction: float) -> list[int]:
     pmf = math.exp(-fraction)
     cdf = pmf
     k = 0
-    while 1.0 - cdf >= TAIL:
+    while 1.0 - cdf >= TAIL and (k <= fraction or pmf > TAIL / SCALE):
         thresholds.append(math.floor(cdf * SCALE))
         k += 1
-        pmf *= fraction / k
+        # A running product would stay 0 where exp(-fraction) is too small for a float.
+        pmf = pmf * fraction / k if fraction < 500 else math.exp(k * math.log(fraction) - fraction - math.lgamma(k + 1))
         cdf += pmf
-    return thresholds
+    return thresholds or [math.floor(cdf * SCALE)]
 
 
 def resolve_seed(seed: int | None) -> int:
@@ -63,11 +60,7 @@ def uniform_hash(key: Column, seed: int) -> Column:
 def draws_column(key: Column, fraction: float, seed: int) -> Column:
     """Number of Poisson(``fraction``) draws of the row identified by ``key``."""
     h = uniform_hash(key, seed)
-    terms = [(h >= F.lit(t)).cast("int") for t in poisson_thresholds(fraction)]
-    total = terms[0]
-    for term in terms[1:]:
-        total = total + term
-    return total
+    return F.size(F.filter(F.array(*map(F.lit, poisson_thresholds(fraction))), lambda t: h >= t))
 
 
 def sampled_predicate(key: Column, fraction: float, seed: int) -> Column:

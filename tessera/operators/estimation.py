@@ -9,6 +9,8 @@ tiles are fetched and decoded.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -160,18 +162,18 @@ def repeated_estimate_study(tile_totals: DataFrame, fraction: float = 0.001, run
 
 def adaptive_fraction_estimate(listing: DataFrame, payloads: DataFrame, layer: str, version: int,
                                initial_fraction: float = 0.001, target: float = 0.02,
-                               seed: int | None = None, max_rounds: int = 64) -> DataFrame:
+                               seed: int | None = None) -> DataFrame:
     """Double the fraction round by round until se / estimate <= ``target``.
 
     Round r draws afresh at ``min(f0 * 2^r, 1)``; each round is one small job
     reading only that round's drawn blobs, and only its one-row result comes
     back to decide whether to stop. Returns rounds, fraction, estimate, se of
-    the last round as a lazy one-row frame.
+    the last round.
     """
     sampling.check_fraction(initial_fraction)
     base_seed = sampling.resolve_seed(seed)
     snap = S.layer_snapshot(listing, layer, version)
-    for r in range(max_rounds):
+    for r in itertools.count():
         fraction = min(initial_fraction * 2 ** r, 1.0)
         drawn = sample_tiles(snap, fraction, base_seed * 1000 + r).select("tile_id", "data_handle", "draws")
         totals = drawn_tile_totals(drawn, payloads)
@@ -183,8 +185,7 @@ def adaptive_fraction_estimate(listing: DataFrame, payloads: DataFrame, layer: s
             (F.sqrt(F.coalesce(F.col("_sum2"), F.lit(0.0))) / F.lit(fraction)).alias("se"))
         row = result.first()
         if fraction >= 1.0 or (row["estimate"] > 0 and row["se"] / row["estimate"] <= target):
-            return result
-    raise RuntimeError("adaptive estimate did not converge")
+            return listing.sparkSession.createDataFrame([row], result.schema)
 
 
 def model_assisted_estimate(listing: DataFrame, payloads: DataFrame, layer: str, version: int,

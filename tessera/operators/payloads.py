@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera import schemas
 from tessera.functions import tile_codec
 
 ROAD_FIELDS = ("segment_id", "length", "road_class")
@@ -113,6 +112,14 @@ def fault_of(found: Column, decode_error: Column) -> Column:
     return F.when(~found, F.lit("missing")).otherwise(decode_error)
 
 
+def without_faults(tiles: DataFrame, fault: Column) -> DataFrame:
+    """``tiles``, or a job failure naming a tile whose blob has a fault.
+
+    The check is a filter, so it runs whichever columns are read, also for a mere count.
+    """
+    return tiles.where(fail_on_fault(F.lit(True), F.col("tile_id"), fault))
+
+
 def fail_on_fault(value: Column, tile_id: Column, fault: Column) -> Column:
     """``value``, or a job failure naming the tile when its blob has a fault."""
     return F.when(fault.isNull(), value).otherwise(
@@ -129,11 +136,7 @@ def attach_summaries(tiles: DataFrame, payloads: DataFrame, fail: bool = True) -
                         "data_handle", "left")
     fault = fault_of(F.col("_found").isNotNull(), F.col("decode_error"))
     if fail:
-        return joined.select(
-            *[c for c in tiles.columns],
-            fail_on_fault(F.col("payload_bytes"), F.col("tile_id"), fault).alias("payload_bytes"),
-            fail_on_fault(F.col("n_segments"), F.col("tile_id"), fault).alias("n_segments"),
-            fail_on_fault(F.col("tile_total"), F.col("tile_id"), fault).alias("tile_total"))
+        return without_faults(joined, fault).select(*tiles.columns, "payload_bytes", "n_segments", "tile_total")
     return joined.select(*tiles.columns, "payload_bytes", "n_segments", "tile_total",
                          fault.alias("fault"))
 
@@ -147,11 +150,9 @@ def fetch_payloads(tiles: DataFrame, payloads: DataFrame, fail: bool = True) ->
     """
     blobs = payloads.select("data_handle", "payload")
     joined = tiles.join(blobs, "data_handle", "left").dropDuplicates(["data_handle", "tile_id"])
-    size = F.length("payload").cast("int")
     if fail:
-        fault = fault_of(F.col("payload").isNotNull(), F.lit(None).cast("string"))
-        size = fail_on_fault(size, F.col("tile_id"), fault)
-    return joined.select(*tiles.columns, "payload", size.alias("payload_bytes"))
+        joined = without_faults(joined, fault_of(F.col("payload").isNotNull(), F.lit(None).cast("string")))
+    return joined.select(*tiles.columns, "payload", F.length("payload").cast("int").alias("payload_bytes"))
 
 
 def decode_tiles(tiles: DataFrame, payloads: DataFrame, fields: Sequence[str] = ROAD_FIELDS,
@@ -167,9 +168,6 @@ def explode_segments(decoded: DataFrame, keep: Sequence[str] = ("tile_id",)) ->
         *keep, F.col("seq").cast("int").alias("seq"), "s.*")
 
 
-SEGMENT_SCHEMA = schemas.SEGMENT
-
-
 def decode_by_descriptor(df: DataFrame, descriptor_set: bytes, message: str,
                          fields: Sequence[str] | None = None, payload_col: str = "payload",
                          output_col: str = "decoded", fail: bool = True) -> DataFrame:

@@ -318,10 +318,15 @@ def storage_bytes_by_version(spark: SparkSession, root: str) -> DataFrame:
     return Q.storage_bytes_by_version(c.listing(), c.payloads(), c.layers())
 
 
-def validate_tile_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Referenced road blobs that are missing, undecodable or fail their checksum."""
+def validate_tile_payloads(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Write road blobs that are missing, undecodable or fail their checksum to a quarantine table, and return it."""
+    from tessera import session
+
     c = Catalog(spark, root)
-    return Q.validate_tile_payloads(c.listing(), c.payloads(), c.layers())
+    path = quarantine_path or session.stored_path(spark, "faulty_payloads", root)
+    faults = Q.validate_tile_payloads(c.listing(), c.payloads(), c.layers())
+    faults.write.mode("overwrite").parquet(path)
+    return spark.read.schema(faults.schema).parquet(path)
 
 
 def decode_payloads_by_descriptor(spark: SparkSession, root: str, layer: str = ROAD_LAYER,
@@ -381,7 +386,7 @@ def incremental_layer_total(spark: SparkSession, root: str, layer: str = ROAD_LA
     from tessera import session
     from tessera.plans import durable
 
-    state_root = state_root or session.work_path(spark, "incremental", unique=True)
+    state_root = state_root or session.stored_path(spark, "incremental", root)
     return durable.incremental_layer_total(spark, root, layer, version, state_root)
 
 
@@ -390,7 +395,7 @@ def ingest_tile_listing(spark: SparkSession, root: str, table_root: str | None =
     from tessera import session
     from tessera.plans import tables
 
-    base = table_root or session.work_path(spark, "ingest_listing", unique=True)
+    base = table_root or session.stored_path(spark, "ingest_listing", root)
     c = Catalog(spark, root)
     return tables.ingest_tile_listing(spark, c.path("tile_listing"), c.layers(), c.versions(),
                                       f"{base}/table", f"{base}/quarantine")
@@ -401,7 +406,7 @@ def ingest_tile_payloads(spark: SparkSession, root: str, table_root: str | None
     from tessera import session
     from tessera.plans import tables
 
-    base = table_root or session.work_path(spark, "ingest_payloads", unique=True)
+    base = table_root or session.stored_path(spark, "ingest_payloads", root)
     return tables.ingest_tile_payloads(spark, Catalog(spark, root).payloads(), f"{base}/table",
                                        f"{base}/quarantine")
 
@@ -411,8 +416,8 @@ def decode_segments_table(spark: SparkSession, root: str, table_root: str | None
     from tessera import session
     from tessera.plans import tables
 
-    base = table_root or session.work_path(spark, "segments_table", unique=True)
     c = Catalog(spark, root)
+    base = table_root or session.stored_path(spark, "segments_table", sorted(c.payloads().inputFiles()))
     return tables.decode_segments_table(spark, c.listing(), c.payloads(), c.layers(), f"{base}/table",
                                         f"{base}/quarantine", f"{base}/decoded")
 
@@ -423,7 +428,7 @@ def snapshot_table_upsert(spark: SparkSession, root: str, layer: str = ROAD_LAYE
     from tessera import session
     from tessera.plans import tables
 
-    path = table_path or session.work_path(spark, "snapshot_table", unique=True)
+    path = table_path or session.stored_path(spark, "snapshot_table", root, layer)
     return tables.snapshot_table_upsert(spark, Catalog(spark, root).listing(), layer, version, path)
 
 
@@ -434,7 +439,7 @@ def snapshot_segments_export(spark: SparkSession, root: str, layer: str = ROAD_L
     from tessera import session
     from tessera.plans import tables
 
-    out = export_root or session.work_path(spark, "segments_export", unique=True)
+    out = export_root or session.stored_path(spark, "segments_export", root)
     c = Catalog(spark, root)
     return tables.snapshot_segments_export(spark, c.listing(), c.payloads(), c.layers(), layer, version,
                                            parent_level, out)

@@ -77,14 +77,11 @@ def resumable_exact_total(spark: SparkSession, root: str, layer: str, version: i
     snap = S.layer_snapshot(c.listing(), layer, version).select("tile_id", "data_handle")
     joined = snap.join(summaries.withColumn("_found", F.lit(True)), "data_handle", "left")
     fault = P.fault_of(F.col("_found").isNotNull(), F.col("decode_error"))
-    totals = joined.select(
-        "tile_id", P.fail_on_fault(F.col("n_segments"), F.col("tile_id"), fault).alias("n_segments"),
-        P.fail_on_fault(F.col("tile_total"), F.col("tile_id"), fault).alias("tile_total"))
-    return TT.layer_total(totals)
+    return TT.layer_total(P.without_faults(joined, fault))
 
 
 def _tile_totals_path(state_root: str, layer: str, version: int) -> str:
-    return f"{state_root.rstrip('/')}/tile_totals/layer={layer}/version={version}"
+    return f"{state_root.rstrip('/')}/tile_state/layer={layer}/version={version}"
 
 
 def incremental_layer_total(spark: SparkSession, root: str, layer: str, version: int,
@@ -94,7 +91,9 @@ def incremental_layer_total(spark: SparkSession, root: str, layer: str, version:
     Only tiles with a change row at ``version`` are read and decoded: a new
     payload replaces the tile's total, a deletion removes it. The new per-tile
     totals are stored for the next run. Without stored totals of the previous
-    version, a full run at that version creates them first.
+    version, a full run at that version creates them first. A tile whose blob
+    is missing or undecodable is stored with its fault; it fails the job only
+    while it is live, so a rewrite or deletion at ``version`` mends it.
     """
     if version < 1:
         raise ValueError("incremental totals need a version >= 1")
@@ -103,31 +102,31 @@ def incremental_layer_total(spark: SparkSession, root: str, layer: str, version:
     listing, payloads = c.listing(), c.payloads()
     previous_path = _tile_totals_path(state_root, layer, version - 1)
     if not session.path_exists(spark, f"{previous_path}/_SUCCESS"):
-        full = TT.tile_length_totals(listing, payloads, layer, version - 1).select(
-            "tile_id", "n_segments", "tile_total")
+        full = TT.tile_length_totals(listing, payloads, layer, version - 1, fail=False).select(
+            "tile_id", "n_segments", "tile_total", "fault")
         full.write.mode("overwrite").parquet(previous_path)
     previous = spark.read.parquet(previous_path)
     changes = listing.where((F.col("layer") == F.lit(layer)) & (F.col("version") == F.lit(version))) \
         .select("tile_id", "data_handle", "deleted").distinct()
     rewritten = changes.where(~F.col("deleted")).select("tile_id", "data_handle")
     needed = rewritten.select("data_handle")
-    fresh = P.attach_summaries(rewritten, payloads.join(needed, "data_handle", "left_semi"), fail=True) \
-        .select("tile_id", "n_segments", "tile_total")
+    fresh = P.attach_summaries(rewritten, payloads.join(needed, "data_handle", "left_semi"), fail=False) \
+        .select("tile_id", "n_segments", "tile_total", "fault")
     kept = previous.join(changes.select("tile_id"), "tile_id", "left_anti")
     current = kept.unionByName(fresh)
     current_path = _tile_totals_path(state_root, layer, version)
     current.write.mode("overwrite").parquet(current_path)
-    stored = spark.read.parquet(current_path)
+    stored = P.without_faults(spark.read.parquet(current_path), F.col("fault"))
     return TT.layer_total(stored).select(F.lit(version).cast("bigint").alias("version"), "*")
 
 
-def log_total(df: DataFrame, column: str, message: str) -> DataFrame:
-    """Log a one-row result's ``column`` in whole meters, e.g. ``... 289236283m``.
+def log_total(df: DataFrame, column: str, layer: str, version: int) -> DataFrame:
+    """Log a one-row result's ``column`` in whole meters with the layer and version it is for.
 
     The row is computed once and kept, so returning the frame does not
     recompute the job.
     """
     kept = df.cache()
     row = kept.select(formatting.length_text(F.col(column), "m").alias("text")).first()
-    log.info("%s %s", message, row["text"] if row else None)
+    log.info("%s of layer %s at version %d: %s", column, layer, version, row["text"] if row else None)
     return kept

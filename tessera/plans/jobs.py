@@ -20,11 +20,11 @@ def estimate_job(spark: SparkSession, config: JobConfig) -> DataFrame:
     c = Catalog(spark, config.catalog)
     result = E.estimate_layer_total(c.listing(), c.payloads(), config.layer, config.version,
                                     config.fraction, config.seed)
-    return log_total(result, "estimate", "The estimated length of all roads in the map is:")
+    return log_total(result, "estimate", config.layer, config.version)
 
 
 def exact_job(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Exact total (n_tiles, n_segments, total) of the configured layer version."""
     c = Catalog(spark, config.catalog)
     result = TT.exact_layer_total(c.listing(), c.payloads(), config.layer, config.version)
-    return log_total(result, "total", "The length of all roads in the map is:")
+    return log_total(result, "total", config.layer, config.version)

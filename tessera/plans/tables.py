@@ -54,14 +54,15 @@ def validate_listing(raw: DataFrame, layers: DataFrame, versions: DataFrame) ->
     t = F.col("tile_id").try_cast("long")
     low = F.expr("shiftleft(1L, 2 * tile_level)")
     quad_ok = (F.col("tile_id").rlike("^[1-9][0-9]*$") & (t >= low) & (t < low * 2))
-    copies = F.count(F.lit(1)).over(Window.partitionBy(*LISTING_KEY))
-    reason = (F.when(F.col("_known_layer").isNull(), "unknown_layer")
+    broken = (F.when(F.col("_known_layer").isNull(), "unknown_layer")
               .when(F.col("_known_version").isNull(), "unknown_version")
               .when(F.col("tile_id").isNull() | (F.col("tile_id") == ""), "empty_tile_id")
               .when(F.col("deleted").isNull() | (F.col("data_handle").isNull() != F.col("deleted")),
                     "handle_mismatch")
-              .when((F.col("partitioning") == "quadtile") & ~F.coalesce(quad_ok, F.lit(False)), "bad_tile_id")
-              .when(copies > 1, "conflicting_rows"))
+              .when((F.col("partitioning") == "quadtile") & ~F.coalesce(quad_ok, F.lit(False)), "bad_tile_id"))
+    # Only rows that are valid by themselves can be in conflict.
+    valid = F.count(F.when(broken.isNull(), 1)).over(Window.partitionBy(*LISTING_KEY))
+    reason = F.when(broken.isNull() & (valid > 1), "conflicting_rows").otherwise(broken)
     return joined.select(*raw.columns, reason.alias("reason"))
 
 
@@ -89,29 +90,40 @@ def ingest_tile_payloads(spark: SparkSession, payloads: DataFrame, table_path: s
     """Load blobs into a table keyed and range-ordered by handle, one row per handle.
 
     Rows equal in handle and bytes are one blob (earliest upload kept). A
-    handle stored with different bytes is a conflict: all its rows go to the
-    quarantine and none to the table. Conflicts are found on SHA-256 digests,
-    so only handles and digests are shuffled for the check. The table is
-    range-partitioned and sorted by handle, so a lookup of a few handles
-    skips most row groups.
+    handle stored with different bytes, in this load or an earlier one, is a
+    conflict: all its rows are in the quarantine, and the table returned has
+    none of them. Conflicts are found on SHA-256 digests, so only handles and
+    digests are shuffled for the check. The table is range-partitioned and
+    sorted by handle, so a lookup of a few handles skips most row groups.
     """
+    blob = "data_handle string, payload binary, payload_bytes int, uploaded_at timestamp, digest string"
+    held = "data_handle string, payload binary, uploaded_at timestamp, reason string"
+    empty = lambda schema: spark.createDataFrame([], schema)
+    stored = _read_or_none(spark, table_path, blob) or empty(blob)
+    known = (_read_or_none(spark, quarantine_path, held) or empty(held)).select("data_handle").distinct()
     digested = payloads.select("data_handle", "payload", "uploaded_at",
                                F.sha2("payload", 256).alias("_digest"))
-    per_handle = digested.groupBy("data_handle").agg(
+    digests = digested.select("data_handle", "_digest", "uploaded_at")
+    new = digests.select("data_handle").distinct()
+    earlier = stored.join(new, "data_handle", "left_semi").select("data_handle", "digest", "uploaded_at")
+    per_handle = digests.union(earlier).groupBy("data_handle").agg(
         F.count_distinct("_digest").alias("_variants"), F.min("uploaded_at").alias("_first_upload"))
-    conflicts = per_handle.where(F.col("_variants") > 1).select("data_handle")
+    conflicts = per_handle.where(F.col("_variants") > 1).select("data_handle").union(known.join(new, "data_handle", "left_semi")).distinct()
+    every = digested.select("data_handle", "payload", "uploaded_at").union(stored.select("data_handle", "payload", "uploaded_at"))
+    quarantined = every.join(conflicts, "data_handle", "left_semi").select(
+        "data_handle", "payload", "uploaded_at", F.lit("conflicting_payloads").alias("reason")).distinct()
+    _append_new(spark, quarantined, quarantine_path, ["data_handle", "payload", "uploaded_at"])
     blobs = digested.join(per_handle.where(F.col("_variants") == 1), "data_handle") \
+        .join(known, "data_handle", "left_anti") \
         .where(F.col("uploaded_at") == F.col("_first_upload")) \
         .dropDuplicates(["data_handle"]) \
         .select("data_handle", "payload", F.length("payload").cast("int").alias("payload_bytes"),
-                F.col("_first_upload").alias("uploaded_at"))
-    n = partitions or spark.sparkContext.defaultParallelism
-    ordered = blobs.repartitionByRange(n, "data_handle").sortWithinPartitions("data_handle")
-    _append_new(spark, ordered, table_path, ["data_handle"])
-    quarantined = digested.join(conflicts, "data_handle", "left_semi").select(
-        "data_handle", "payload", "uploaded_at", F.lit("conflicting_payloads").alias("reason")).distinct()
-    _append_new(spark, quarantined, quarantine_path, ["data_handle", "uploaded_at"])
-    return spark.read.parquet(table_path).select("data_handle", "payload", "payload_bytes", "uploaded_at")
+                F.col("_first_upload").alias("uploaded_at"), F.col("_digest").alias("digest"))
+    ordered = blobs.repartitionByRange(partitions, "data_handle") if partitions else blobs.repartitionByRange("data_handle")
+    _append_new(spark, ordered.sortWithinPartitions("data_handle"), table_path, ["data_handle"])
+    held_back = spark.read.schema(held).parquet(quarantine_path).select("data_handle").distinct()
+    return spark.read.schema(blob).parquet(table_path).join(held_back, "data_handle", "left_anti") \
+        .select("data_handle", "payload", "payload_bytes", "uploaded_at")
 
 
 def decode_segments_table(spark: SparkSession, listing: DataFrame, payloads: DataFrame, layers: DataFrame,
@@ -143,13 +155,13 @@ def decode_segments_table(spark: SparkSession, listing: DataFrame, payloads: Dat
         "layer", "version", "tile_id", "data_handle", F.posexplode("segments").alias("seq", "s")) \
         .select("layer", "tile_id", "version", "data_handle", F.col("seq").cast("int").alias("seq"),
                 "s.segment_id", "s.length", "s.road_class")
-    good.repartition("layer", "version").write.mode("overwrite").partitionBy("layer", "version") \
+    # Rebalancing splits a version that holds most rows, such as the first one.
+    good.hint("rebalance", "layer", "version").write.mode("overwrite").partitionBy("layer", "version") \
         .parquet(table_path)
     joined.where(fault.isNotNull()).select("layer", "tile_id", "version", "data_handle",
                                           fault.alias("reason")) \
         .write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(table_path).select(
-        "layer", "tile_id", "version", "data_handle", "seq", "segment_id", "length", "road_class")
+    return spark.read.schema(good.schema).parquet(table_path).select(*good.columns)
 
 
 def _state_dirs(spark: SparkSession, table_path: str) -> list[tuple[int, int]]:
@@ -171,41 +183,32 @@ def _state_dirs(spark: SparkSession, table_path: str) -> list[tuple[int, int]]:
 
 def snapshot_table_upsert(spark: SparkSession, listing: DataFrame, layer: str, target_version: int,
                           table_path: str) -> DataFrame:
-    """Merge a layer's changes, version by version, into a stored snapshot table.
+    """Merge a layer's changes up to ``target_version`` into a stored snapshot table.
 
     The stored state keeps, per tile, the change with the greatest version
-    applied so far, deletions included as tombstones, so a late row of an
-    older version never overwrites a newer change and merging a version again
-    changes nothing. Each merge writes a new state folder
+    applied so far, deletions included as tombstones. All changes up to the
+    target are merged each time: a late row of a version merged before is
+    applied if nothing newer has replaced it, and other rows change nothing.
+    Each merge writes a new state folder
     ``merged_through=<version>.<merge number>`` (copy on write); the latest
     committed one is the table. Returns its live tiles: tile_id, version,
     data_handle.
     """
     done = _state_dirs(spark, table_path)
-    state_schema = "tile_id string, version bigint, data_handle string, deleted boolean"
-    if done:
-        merged_through, number = done[-1]
-        state = spark.read.parquet(f"{table_path}/merged_through={merged_through}.{number}")
-    else:
-        merged_through, number = -1, -1
-        state = spark.createDataFrame([], state_schema)
-    changes = listing.where(F.col("layer") == F.lit(layer)).select(
-        "tile_id", "version", "data_handle", "deleted").distinct()
-    # Versions not merged yet; when the table is already at or past the
-    # target, the target version is merged again, which changes nothing
-    # except to apply late rows that arrived since.
-    pending = list(range(merged_through + 1, target_version + 1)) or [target_version]
-    for v in pending:
-        batch = changes.where(F.col("version") == F.lit(v))
-        merged = state.unionByName(batch).groupBy("tile_id").agg(
-            F.max(F.struct("version", "deleted", "data_handle")).alias("s")) \
-            .select("tile_id", "s.version", "s.data_handle", "s.deleted")
-        number += 1
-        merged_through = max(merged_through, v)
-        out = f"{table_path}/merged_through={merged_through}.{number}"
-        merged.write.mode("overwrite").parquet(out)
-        state = spark.read.parquet(out)
-    return state.where(~F.col("deleted")).select("tile_id", "version", "data_handle")
+    schema = "tile_id string, version bigint, data_handle string, deleted boolean"
+    # A state that was merged further cannot tell what a tile was before.
+    usable = [(v, n) for v, n in done if v <= target_version]
+    state = (spark.read.schema(schema).parquet("{}/merged_through={}.{}".format(table_path, *usable[-1])) if usable
+             else spark.createDataFrame([], schema))
+    changes = listing.where((F.col("layer") == F.lit(layer)) & (F.col("version") <= F.lit(target_version))) \
+        .select("tile_id", "version", "data_handle", "deleted")
+    merged = state.unionByName(changes).groupBy("tile_id").agg(
+        F.max(F.struct("version", "deleted", "data_handle")).alias("s")) \
+        .select("tile_id", "s.version", "s.data_handle", "s.deleted")
+    number = max((n for _, n in done), default=-1) + 1
+    out = f"{table_path}/merged_through={target_version}.{number}"
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.schema(schema).parquet(out).where(~F.col("deleted")).select("tile_id", "version", "data_handle")
 
 
 def snapshot_segments_export(spark: SparkSession, listing: DataFrame, payloads: DataFrame,
@@ -221,8 +224,7 @@ def snapshot_segments_export(spark: SparkSession, listing: DataFrame, payloads:
     with_parent = TT.with_parent(segs, layers, layer, parent_level).select(
         "parent_id", "tile_id", "seq", "segment_id", "length", "road_class")
     path = f"{export_root.rstrip('/')}/layer={layer}/version={version}"
-    n = spark.sparkContext.defaultParallelism
-    with_parent.repartitionByRange(n, "parent_id", "tile_id", "seq") \
+    with_parent.repartitionByRange("parent_id", "tile_id", "seq") \
         .write.mode("overwrite").partitionBy("parent_id").parquet(path)
     return spark.read.option("basePath", path).parquet(path).select(
         F.col("parent_id").cast("string"), "tile_id", "seq", "segment_id", "length", "road_class")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -38,9 +40,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that keep durable state (progress, quarantines, stream checkpoints)
     put it below this folder so that it survives the loss of any executor.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
@@ -51,7 +51,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         # of its own is shared by all of them.
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
         root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/")
+    # Spark adds a random folder for each context; the folder above it stays the
+    # same, so that a program started anew finds what it stored.
+    return re.sub(r"/[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", "", root.rstrip("/"))
 
 
 def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
@@ -63,6 +65,14 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
 
 
 
+def stored_path(spark: SparkSession, name: str, *inputs: object) -> str:
+    """The folder below the checkpoint root where job ``name`` keeps its state for these inputs.
+
+    The same inputs lead to the same folder in every session.
+    """
+    return work_path(spark, name, hashlib.sha1(repr(inputs).encode()).hexdigest()[:20])
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -72,6 +72,13 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
 SNAPSHOT_STATE = "tile_id string, version bigint, deleted boolean, data_handle string"
 
 
+def _landed(updates: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """A micro-batch's updates, written once, so that later uses do not run the stateful aggregate again."""
+    path = f"{root}/updates/{batch_id}"
+    updates.write.mode("overwrite").parquet(path)
+    return updates.sparkSession.read.schema(SNAPSHOT_STATE).parquet(path).select("tile_id", "version", "deleted", "data_handle")
+
+
 def kept_rows(stream: DataFrame, layer: str) -> DataFrame:
     """Per tile of ``layer``: the change row with the greatest version seen so far."""
     return stream.where(F.col("layer") == F.lit(layer)).groupBy("tile_id").agg(F.max(_kept()).alias("s")) \
@@ -89,6 +96,7 @@ def stream_layer_snapshot(spark: SparkSession, source: str, layer: str, table_ro
     """
     def merge(updates: DataFrame, batch_id: int) -> None:
         current = _table_before(spark, table_root, batch_id, SNAPSHOT_STATE)
+        updates = _landed(updates, table_root, batch_id)
         merged = current.join(updates.select("tile_id"), "tile_id", "left_anti").unionByName(updates)
         merged.write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
 
@@ -113,6 +121,10 @@ def stream_layer_totals(spark: SparkSession, source: str, payloads: DataFrame, l
     """
     def merge(updates: DataFrame, batch_id: int) -> None:
         current = _table_before(spark, table_root, batch_id, TOTALS_STATE)
+        # A replayed row is emitted again but changes nothing, so its blob is not read again.
+        stored = current.select("tile_id", F.col("version").alias("stored"))
+        updates = _landed(updates, table_root, batch_id).join(stored, "tile_id", "left") \
+            .where(F.col("stored").isNull() | (F.col("version") > F.col("stored"))).drop("stored")
         live = updates.where(~F.col("deleted")).select("tile_id", "data_handle")
         needed = live.select("data_handle")
         summaries = P.attach_summaries(live, payloads.join(needed, "data_handle", "left_semi"), fail=False)

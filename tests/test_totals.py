@@ -103,4 +103,3 @@ def test_catalog_total_matches_python_decoding(spark, small_catalog):
     got = TT.exact_layer_total(c.listing(), c.payloads(), "road-topology", 4).first()
     assert got.n_tiles == len(live)
     assert math.isclose(got.total, expected, rel_tol=1e-12)
-    assert F is not None
