@@ -194,3 +194,45 @@ def validate_tile_payloads(listing: DataFrame, payloads: DataFrame, layers: Data
                     "checksum_mismatch"))
     return joined.select("layer", "tile_id", "version", "data_handle", reason.alias("reason")) \
         .where(F.col("reason").isNotNull())
+
+
+def unchanged_tile_rewrites(listing: DataFrame, payloads: DataFrame, layers: DataFrame) -> DataFrame:
+    """Changes of road tiles whose new payload holds the same segments as the one before.
+
+    Blobs are decoded where they are scanned, and a digest of each one's sorted
+    segments stands for them in the joins. A change counts only if it and its
+    tile's previous change both have a decodable payload.
+    """
+    decoded = P.decode_column(payloads.select("data_handle", "payload", F.length("payload").cast("int").alias("payload_bytes")),
+                              kind="segments", fail=False).where(F.col("decode_error").isNull())
+    content = F.sha2(F.to_json(F.struct(F.sort_array("segments").alias("s"))), 256)
+    blobs = decoded.select("data_handle", "payload_bytes", content.alias("content")).distinct()
+    order = Window.partitionBy("layer", "tile_id").orderBy("version")
+    changes = listing.join(F.broadcast(road_layers(layers)), "layer", "left_semi") \
+        .select("layer", "tile_id", "version", "data_handle", "deleted").distinct() \
+        .withColumn("before", F.lag(F.struct("version", "data_handle", "deleted")).over(order)) \
+        .where(~F.col("deleted") & ~F.col("before.deleted"))
+    earlier = blobs.select(F.col("data_handle").alias("earlier_handle"), F.col("content").alias("earlier_content"))
+    return changes.join(blobs, "data_handle") \
+        .join(earlier, (F.col("before.data_handle") == F.col("earlier_handle")) & (F.col("content") == F.col("earlier_content"))) \
+        .select("layer", "tile_id", "version", F.col("before.version").alias("previous_version"), "payload_bytes")
+
+
+def layer_coverage_gaps(listing: DataFrame, layers: DataFrame, road_layer: str, version: int, area_level: int) -> DataFrame:
+    """Areas with live road tiles in which another quadtile layer has no live tile at ``version``.
+
+    An area is a tile of ``area_level``. Retired layers, layers of coarser tiles
+    and tiles whose id does not fit their layer's level are left out.
+    """
+    dims = layers.where((F.col("partitioning") == "quadtile") & ~F.col("retired") & (F.col("tile_level") >= area_level)) \
+        .select("layer", "tile_level")
+    live = listing.where(F.col("version") <= version).join(F.broadcast(dims), "layer") \
+        .groupBy("layer", "tile_level", "tile_id").agg(F.max(F.struct("version", "deleted")).alias("s")).where(~F.col("s.deleted"))
+    tile, low = F.col("tile_id").try_cast("long"), F.expr("shiftleft(1L, 2 * tile_level)")
+    area = F.expr(f"shiftright(try_cast(tile_id as bigint), 2 * (tile_level - {int(area_level)}))")
+    areas = live.where(F.col("tile_id").rlike("^[1-9][0-9]*$") & (tile >= low) & (tile < 2 * low)) \
+        .groupBy("layer", area.cast("string").alias("area_id")).agg(F.count(F.lit(1)).alias("road_tiles"))
+    others = dims.where(F.col("layer") != road_layer).agg(F.collect_set("layer").alias("layers"))
+    wanted = S.attach_row(areas.where(F.col("layer") == road_layer).drop("layer"), others) \
+        .select("area_id", F.explode("layers").alias("layer"), "road_tiles")
+    return wanted.join(areas.select("area_id", "layer"), ["area_id", "layer"], "left_anti")

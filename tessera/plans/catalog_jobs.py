@@ -466,3 +466,30 @@ def estimate_layer_total_job(spark: SparkSession, root: str, layer: str = ROAD_L
     config = JobConfig.from_dict({"input_catalogs": {"map": {"path": root, "version": version}},
                                   "layer": layer, "fraction": fraction, "seed": seed})
     return estimate_job(spark, config)
+
+
+def unchanged_tile_rewrites(spark: SparkSession, root: str) -> DataFrame:
+    """Road tile rewrites that changed no segment: publishers can avoid them, consumers skip them."""
+    c = Catalog(spark, root)
+    return Q.unchanged_tile_rewrites(c.listing(), c.payloads(), c.layers())
+
+
+def layer_coverage_gaps(spark: SparkSession, root: str, version: int = VERSION, area_level: int = 8) -> DataFrame:
+    """Areas that have roads but lack tiles of other map layers."""
+    c = Catalog(spark, root)
+    return Q.layer_coverage_gaps(c.listing(), c.layers(), ROAD_LAYER, version, area_level)
+
+
+def configured_length_job(spark: SparkSession, root: str, layer: str = ROAD_LAYER, version: int = VERSION,
+                          mode: str = "exact") -> DataFrame:
+    """Write a job configuration for the catalog and run it as the submitted program does."""
+    import json
+
+    from tessera import session
+    from tessera.plans import submit
+
+    folder = session.work_path(spark, "configured", unique=True)
+    document = {"input_catalogs": {"map": {"path": root, "version": version}}, "output_catalog": {"path": f"{folder}/published"},
+                "alias": "map", "layer": layer, "mode": mode}
+    spark.createDataFrame([(json.dumps(document),)], "value string").coalesce(1).write.text(f"{folder}/config")
+    return submit.run(spark, f"{folder}/config")

@@ -13,7 +13,6 @@ from tessera.functions import sampling
 from tessera.operators import estimation, payloads as P, quality, totals
 from tessera.plans import catalog_jobs as jobs
 from tessera.plans import durable, submit, tables
-from tessera.plans.config import JobConfig
 from tessera.streaming import listing_stream
 
 from builders import BLOBS, ROWS, encode, expected_snapshot, expected_tile_totals, layers, listing, payloads, versions
@@ -138,12 +137,35 @@ def test_conflicts_are_counted_among_valid_rows_only(spark):
 def test_submitted_job_publishes_to_its_output(spark, tmp_path):
     root, out = write_catalog(spark, str(tmp_path / "c")), str(tmp_path / "out")
     config = tmp_path / "job.json"
-    config.write_text(json.dumps({"input_catalogs": {"map": {"path": root, "version": 4}}, "output_catalog": {"path": out}, "layer": "roads"}))
-    line = submit.run(spark, "exact", JobConfig.from_file(str(config)))
-    assert line == f"{round(sum(t for _, t in expected_tile_totals(4).values()))}m"
-    assert [r.value for r in spark.read.text(out).collect()] == [line]
+    document = {"input_catalogs": {"map": {"path": root, "version": 4}}, "output_catalog": {"path": out}, "layer": "roads"}
+    config.write_text(json.dumps(document, indent=1))
+    total = sum(t for _, t in expected_tile_totals(4).values())
+    row = submit.run(spark, str(config)).first()
+    assert (row.layer, row.version, row.mode) == ("roads", 4, "exact") and math.isclose(row.total, total)
+    assert [r.value for r in spark.read.text(out).collect()] == [row.value] == [f"{round(total / 1000)}km"]
     with pytest.raises(Exception):
-        submit.run(spark, "exact", JobConfig.from_file(str(config)))
+        submit.run(spark, str(config))
+    config.write_text(json.dumps({**document, "output_catalog": {}}))
+    with pytest.raises(ValueError, match="output"):
+        submit.run(spark, str(config))
+
+
+def test_rewrites_without_a_changed_segment(spark):
+    rows = [("roads", "16", 0, "a", False), ("roads", "16", 1, "b", False), ("roads", "16", 1, "b", False), ("roads", "16", 2, "c", False),
+            ("roads", "17", 0, "a", False), ("roads", "17", 1, None, True), ("roads", "17", 2, "b", False),
+            ("roads", "18", 0, "gone", False), ("roads", "18", 3, "a", False), ("roads", "19", 0, "e", False), ("roads", "19", 3, "f", False)]
+    blobs = [("a", encode([(1, 2.0, 1), (2, 3.0, 0)])), ("b", encode([(2, 3.0, 0), (1, 2.0, 1)])), ("c", encode([(1, 2.0, 1)])), ("e", b""), ("f", b"")]
+    found = quality.unchanged_tile_rewrites(listing(spark, rows), payloads(spark, blobs), layers(spark)).collect()
+    assert sorted(map(tuple, found)) == [("roads", "16", 1, 0, len(blobs[1][1])), ("roads", "19", 3, 0, 0)]
+
+
+def test_coverage_gaps(spark):
+    dims = spark.createDataFrame([("roads", "quadtile", 2, "", None, False), ("fine", "quadtile", 3, "", None, False), ("old", "quadtile", 2, "", None, True),
+                                  ("none", "quadtile", 2, "", None, False), ("coarse", "quadtile", 0, "", None, False)], layers(spark).schema)
+    rows = [("roads", "16", 0, "a", False), ("roads", "17", 0, "a", False), ("roads", "20", 0, "a", False), ("roads", "31", 0, "a", False),
+            ("roads", "31", 1, None, True), ("roads", "99", 0, "a", False), ("fine", "64", 0, "a", False), ("fine", "80", 5, "a", False)]
+    found = quality.layer_coverage_gaps(listing(spark, rows), dims, "roads", 4, 1).collect()
+    assert sorted(map(tuple, found)) == [("4", "none", 2), ("5", "fine", 1), ("5", "none", 1)]
 
 
 def test_breakdowns_of_a_small_layer(spark, tmp_path):
