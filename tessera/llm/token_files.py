@@ -71,7 +71,7 @@ class WordEncoder:
     distinct word is encoded once and texts are put together from their words.
     """
 
-    def __init__(self, spec: str, end_id: int, most_words: int = 300_000) -> None:
+    def __init__(self, spec: str, end_id: int, most_words: int = 600_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -80,8 +80,6 @@ class WordEncoder:
         self.known: dict[str, bytes] = {"": b""}
 
     def learn(self, words: set[str]) -> None:
-        if len(self.known) > self.most_words:
-            self.known = {"": b""}
         parts, new = [], {}
         for word in words:
             # Case is dropped too, but a special token's name must keep its own.
@@ -98,6 +96,8 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian 32-bit integers."""
+        if len(self.known) > self.most_words:
+            self.known = {"": b""}
         words = [t.replace("\n", " ").split(" ") for t in texts]
         self.learn(set().union(*words).difference(self.known))
         known = self.known

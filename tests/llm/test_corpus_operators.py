@@ -130,6 +130,14 @@ def test_token_files_round_trip(spark, odd, odd_rows, empty, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_encoder_forgets_words_without_harm():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer = token_files.WordEncoder(open(path).read(), 2, most_words=50), Tokenizer.from_file(path)
+    for seed in (1, 2, 1, 3):
+        text = prose(seed, 60) + " " + prose(1, 60)
+        assert encoder.encode([text]) == [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4").tobytes()]
+
+
 @pytest.mark.parametrize("ids", [[], [7], [5] * 300, list(range(1000)), [0, 2**32 - 1] * 70, [1] * 127 + [2**31]])
 def test_packed_blocks_give_ids_back(ids):
     ids = np.array(ids, np.uint32)
