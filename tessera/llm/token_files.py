@@ -10,6 +10,7 @@ stand in a list of exceptions. ``block_starts`` tells where each block begins.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -64,6 +65,20 @@ def unpack(page: dict) -> np.ndarray:
     return (values + bases[:, None]).ravel()[: page["n_ids"]]
 
 
+OTHER = "\n"  # stands for a sign that only the whole tokenizer can read
+
+
+class Letters(dict):
+    """What the tokenizer's model reads for each letter; OTHER for all other signs."""
+
+    def __missing__(self, code: int) -> str:
+        return OTHER
+
+
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and parts letters from other marks.
 
@@ -78,6 +93,15 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.end, self.most_words = np.array([end_id], "<u4").tobytes(), most_words
         self.known: dict[str, bytes] = {"": b""}
+        self.letters = Letters()
+        for char in filter(str.isalpha, map(chr, range(0x250))):
+            plain = self.tokenizer.normalizer.normalize_str(char) if self.tokenizer.normalizer else char
+            pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(plain) if len(plain) == 1 and plain.isalpha() else []
+            if len(pieces) == 1:
+                self.letters[ord(char)] = pieces[0][0]
+        probe = "".join(map(chr, self.letters))
+        if self.tokenizer.encode(probe, add_special_tokens=False).ids != [t.id for t in self.tokenizer.model.tokenize(probe.translate(self.letters))]:
+            self.letters.clear()
 
     def learn(self, words: set[str]) -> None:
         parts, new = [], {}
@@ -87,9 +111,16 @@ class WordEncoder:
             core = plain.rstrip(".,!?;:")
             parts.append((word, core, plain[len(core):]) if core and core[-1].isalnum() else (word, plain, ""))
             new[parts[-1][1]] = new[parts[-1][2]] = None
-        new = [w for w in new if w not in self.known]
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(encoding.ids, "<u4").tobytes()
+        new, model = [w for w in new if w not in self.known], self.tokenizer.model
+        other = []
+        for word in new:
+            # The model alone takes a quarter of the time, and needs no more for plain Latin letters.
+            if OTHER in (plain := word.translate(self.letters)):
+                other.append(word)
+            else:
+                self.known[word] = pack_ids([t.id for t in model.tokenize(plain)])
+        for word, encoding in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            self.known[word] = pack_ids(encoding.ids)
         for word, core, marks in parts:
             if word not in self.known:
                 self.known[word] = self.known[core] + self.known[marks]
