@@ -8,7 +8,6 @@ makes them likelier by more than its share's penalty.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text_arrays import slices
+from tessera.llm.text_arrays import signs_of, slices
 
 SAMPLE = 20_000  # documents that trigrams are learned from, at most
 BUCKETS = 1 << 15  # trigram hashes, so that a language's model has a fixed size
@@ -29,8 +28,7 @@ class TrigramReader:
     """Reads texts as hashed trigrams of lower-case letters, with one gap between words."""
 
     def __init__(self) -> None:
-        letters = (unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000))
-        self.letters = np.fromiter(letters, bool, 0x110000)
+        self.letters = signs_of("LM")
 
     def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each trigram that has a letter: the index of its text, and its bucket."""

@@ -9,7 +9,7 @@ from bad.
 
 from __future__ import annotations
 
-import unicodedata
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from tessera.llm.common import labelled_sample
 from tessera.llm.regression import fit_logistic, sigmoid
-from tessera.llm.text_arrays import WordReader, slices
+from tessera.llm.text_arrays import WordReader, categories, slices
 
 SAMPLE = 20_000  # labelled documents that the model is fitted on, at most
 PARTNERS = 20  # preference pairs of each document of the rarer kind
@@ -27,21 +27,23 @@ SENTENCE_MARKS = ".,;:'\"?!-()"
 KINDS = 7  # other signs, capitals, other letters, digits, white space, sentence marks, other marks
 
 
+@functools.cache
+def sign_kinds() -> np.ndarray:
+    """Which of the KINDS each code point is."""
+    group = categories().astype("S1")
+    kinds = np.select([categories() == b"Lu", np.isin(group, [b"L", b"M"]), group == b"N", np.isin(group, [b"P", b"S"])],
+                      [1, 2, 3, 6], 0).astype(np.uint8)
+    kinds[[c for c in range(len(kinds)) if chr(c).isspace()]] = 4
+    kinds[[ord(c) for c in SENTENCE_MARKS]] = 5
+    return kinds
+
+
 class FormReader:
     """Describes the form of texts by numbers that do not depend on their language."""
 
     def __init__(self) -> None:
         self.reader = WordReader()
-        self.kinds = np.fromiter(map(self.kind, map(chr, range(0x110000))), np.uint8, 0x110000)
-
-    @staticmethod
-    def kind(char: str) -> int:
-        if char in SENTENCE_MARKS:
-            return 5
-        if char.isspace():
-            return 4
-        group = unicodedata.category(char)
-        return 1 if group == "Lu" else {"L": 2, "M": 2, "N": 3, "P": 6, "S": 6}.get(group[0], 0)
+        self.kinds = sign_kinds()
 
     def read(self, texts: list[str]) -> np.ndarray:
         """One row of features for each text; a text without words has zeros."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import unicodedata
 from collections.abc import Iterator
 
@@ -30,12 +31,26 @@ def slices(texts: list[str], chars: int = 300_000) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
+@functools.cache
+def categories() -> np.ndarray:
+    """The Unicode category (``Lu``, ``Nd``, ...) of each code point.
+
+    A Python worker builds this table once and keeps it for all of its tasks.
+    """
+    return np.array([unicodedata.category(chr(c)).encode() for c in range(0x110000)], "S2")
+
+
+@functools.cache
+def signs_of(groups: str) -> np.ndarray:
+    """Whether each code point is in one of ``groups``: L for letters, M for marks, N for digits."""
+    return np.isin(categories().astype("S1"), [g.encode() for g in groups])
+
+
 class WordReader:
     """Reads texts as words: runs of letters, marks and digits, in lower case."""
 
     def __init__(self) -> None:
-        kinds = (unicodedata.category(chr(c))[0] in "LMN" for c in range(0x110000))
-        self.letters = np.fromiter(kinds, bool, 0x110000)
+        self.letters = signs_of("LMN")
         self._grow(1 << 19)
 
     def _grow(self, size: int) -> None:
