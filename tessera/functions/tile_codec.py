@@ -15,6 +15,7 @@ Road tiles use this proto3 schema (``road_tile.v2``)::
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -246,3 +247,21 @@ def message_to_python(message, keep: dict | None = None) -> dict:
 def field_tree(fields: Iterable[str] | None) -> dict | None:
     """Dotted field paths (``segment.length``) as a nested selection tree."""
     return _field_tree(fields) if fields else None
+
+
+def encoded_fields(payload: bytes) -> Counter:
+    """How often each (message, field number, wire type) occurs in a road tile, whether the schema knows it or not.
+
+    A message class without fields keeps all that it reads as unknown fields.
+    """
+    from google.protobuf import empty_pb2, unknown_fields
+
+    def fields(data: bytes):
+        return unknown_fields.UnknownFieldSet(empty_pb2.Empty.FromString(data))
+
+    found = Counter()
+    for top in fields(payload):
+        found["Tile", top.field_number, top.wire_type] += 1
+        if (top.field_number, top.wire_type) == (1, 2):
+            found.update(("Segment", field.field_number, field.wire_type) for field in fields(top.data))
+    return found

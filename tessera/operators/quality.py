@@ -7,10 +7,12 @@ are exact copies and are removed by hash aggregation on projected columns.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera import schemas
+from tessera.functions import tile_codec
 from tessera.operators import payloads as P
 from tessera.operators import snapshot as S
 
@@ -236,3 +238,35 @@ def layer_coverage_gaps(listing: DataFrame, layers: DataFrame, road_layer: str,
     wanted = S.attach_row(areas.where(F.col("layer") == road_layer).drop("layer"), others) \
         .select("area_id", F.explode("layers").alias("layer"), "road_tiles")
     return wanted.join(areas.select("area_id", "layer"), ["area_id", "layer"], "left_anti")
+
+
+def payload_field_inventory(listing: DataFrame, payloads: DataFrame, layers: DataFrame) -> DataFrame:
+    """Which encoded fields the road payloads of each layer and version hold, to notice schema changes.
+
+    Columns: layer, version, message (Tile or Segment), field_number,
+    wire_type, n_payloads and n_occurrences. Missing and undecodable blobs are
+    left out. Fields are counted where blobs are scanned, so that only a few
+    numbers per blob are shuffled.
+    """
+    def count(batches):
+        tile = tile_codec.road_tile_class()
+        for batch in batches:
+            rows = []
+            for handle, payload in zip(batch.column("data_handle").to_pylist(), batch.column("payload").to_pylist()):
+                try:
+                    tile_codec.parse(tile, payload, handle)
+                except tile_codec.TileDecodeError:
+                    continue
+                rows += [(handle, *field, n) for field, n in tile_codec.encoded_fields(payload).items()]
+            yield pa.RecordBatch.from_pylist([dict(zip(columns.names, row)) for row in rows], schema=columns)
+
+    columns = pa.schema([("data_handle", pa.string()), ("message", pa.string()), ("field_number", pa.int32()),
+                         ("wire_type", pa.int32()), ("n", pa.int64())])
+    field = ["message", "field_number", "wire_type"]
+    counted = payloads.select("data_handle", "payload").mapInArrow(
+        count, "data_handle string, message string, field_number int, wire_type int, n bigint")
+    per_blob = counted.groupBy("data_handle", *field).agg(F.max("n").alias("n"))
+    written = listing.join(F.broadcast(road_layers(layers)), "layer", "left_semi").where(F.col("data_handle").isNotNull()) \
+        .select("layer", "version", "data_handle").distinct()
+    return written.join(per_blob, "data_handle").groupBy("layer", "version", *field).agg(
+        F.count(F.lit(1)).alias("n_payloads"), F.sum("n").alias("n_occurrences"))

@@ -493,3 +493,19 @@ def configured_length_job(spark: SparkSession, root: str, layer: str = ROAD_LAYE
                 "alias": "map", "layer": layer, "mode": mode}
     spark.createDataFrame([(json.dumps(document),)], "value string").coalesce(1).write.text(f"{folder}/config")
     return submit.run(spark, f"{folder}/config")
+
+
+def payload_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Encoded fields of road payloads per version, to notice fields that readers of an older schema miss."""
+    c = Catalog(spark, root)
+    return Q.payload_field_inventory(c.listing(), c.payloads(), c.layers())
+
+
+def compact_catalog_history(spark: SparkSession, root: str, oldest: int = VERSION, out: str | None = None) -> DataFrame:
+    """Write the catalog anew with its history from version ``oldest`` on and the blobs still needed."""
+    from tessera import session
+    from tessera.plans import tables
+
+    c = Catalog(spark, root)
+    return tables.compact_catalog_history(spark, c.listing(), c.payloads(), oldest,
+                                          out or session.work_path(spark, "compacted", unique=True))

@@ -229,3 +229,24 @@ def snapshot_segments_export(spark: SparkSession, listing: DataFrame, payloads:
     return spark.read.option("basePath", path).parquet(path).select(
         F.col("parent_id").cast("string"), "tile_id", "seq", "segment_id", "length", "road_class")
 
+
+def compact_catalog_history(spark: SparkSession, listing: DataFrame, payloads: DataFrame, oldest: int,
+                            out: str) -> DataFrame:
+    """Write a catalog to the new folder ``out`` whose history starts at version ``oldest``, and return its listing.
+
+    Tiles live at ``oldest`` become rows of that version, and later changes
+    stay as they are, so every snapshot from ``oldest`` on is the same as before.
+    Its blob store has only the blobs that the new listing refers to, each
+    once; handles without a blob are no fault. The given catalog stays as it is.
+    """
+    # Changes up to the oldest version fall together, and the latest of them wins.
+    version = F.greatest(F.col("version"), F.lit(oldest)).cast("bigint")
+    kept = listing.groupBy("layer", "tile_id", version.alias("kept")).agg(
+        F.max(F.struct("version", "deleted", "data_handle", "checksum")).alias("s")) \
+        .where((F.col("kept") > F.lit(oldest)) | ~F.col("s.deleted")) \
+        .select("layer", "tile_id", F.col("kept").alias("version"), "s.data_handle", "s.deleted", "s.checksum")
+    kept.write.parquet(f"{out}/tile_listing.parquet")
+    written = spark.read.schema(kept.schema).parquet(f"{out}/tile_listing.parquet")
+    payloads.join(written.select("data_handle"), "data_handle", "left_semi").dropDuplicates(["data_handle"]) \
+        .write.parquet(f"{out}/tile_payloads.parquet")
+    return written
