@@ -121,6 +121,32 @@ def summarize_payloads(payloads: Sequence[bytes | None], handles: Sequence[str |
             pa.array(errors, pa.string()))
 
 
+def sum_by_class(payloads: Sequence[bytes | None], handles: Sequence[str | None],
+                 fail: bool) -> tuple[pa.Array, pa.Array]:
+    """Per payload: segment count and sum of lengths of each road class in it, and an error text.
+
+    An empty payload gives an empty list; bad ones are treated as in :func:`summarize_payloads`.
+    """
+    cls = road_tile_class()
+    sums, errors = [], []
+    for payload, handle in zip(payloads, handles):
+        try:
+            segments = parse(cls, payload, handle).segment
+        except TileDecodeError:
+            if fail:
+                raise
+            sums.append(None)
+            errors.append("missing" if payload is None else "undecodable")
+            continue
+        lengths: dict[int, list[float]] = {}
+        for s in segments:
+            lengths.setdefault(s.road_class, []).append(s.length)
+        sums.append([(c, len(own), float(sum(own))) for c, own in lengths.items()])
+        errors.append(None)
+    kind = pa.struct([("road_class", pa.int32()), ("n_segments", pa.int64()), ("total_length", pa.float64())])
+    return pa.array(sums, pa.list_(kind)), pa.array(errors, pa.string())
+
+
 def segment_struct_type(fields: Iterable[str]) -> pa.StructType:
     return pa.struct([pa.field(f, SEGMENT_FIELDS[f], nullable=False) for f in fields])
 

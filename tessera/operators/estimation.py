@@ -19,8 +19,10 @@ from tessera.functions import sampling
 from tessera.operators import payloads as P
 from tessera.operators import snapshot as S
 
-# Drawn handles are broadcast to the blob scan up to this many rows; larger
-# samples use a shuffle join instead.
+# Up to the first number of drawn handles, the blob scan gets them as filters that
+# Parquet can skip pages by. Up to the second they are broadcast to the scan, and
+# larger samples use a shuffle join. The result is the same.
+MAX_FILTER_DRAWS = 1_000
 MAX_BROADCAST_DRAWS = 2_000_000
 
 
@@ -45,9 +47,11 @@ def sample_layer(listing: DataFrame, layer: str, version: int, fraction: float,
 
 
 def _restrict_blobs(payloads: DataFrame, handles: DataFrame) -> DataFrame:
-    """Blob rows whose handle is in ``handles``; broadcast when the count is bounded."""
+    """Blob rows whose handle is in ``handles``, found in the way that suits their number."""
     wanted = handles.select("data_handle").distinct()
     n = wanted.count()
+    if n <= MAX_FILTER_DRAWS:
+        return P.lookup_blobs(payloads, [r.data_handle for r in wanted.dropna().sort("data_handle").collect()])
     if n <= MAX_BROADCAST_DRAWS:
         wanted = F.broadcast(wanted)
     return payloads.join(wanted, "data_handle", "left_semi")

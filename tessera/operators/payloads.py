@@ -49,6 +49,10 @@ def _decoder(kind: str, payload_col: str, handle_col: str | None, fields: Sequen
                 counts, totals, errors = tile_codec.summarize_payloads(payloads, handles, fail)
                 arrays += [counts, totals]
                 names += ["n_segments", "tile_total"]
+            elif kind == "classes":
+                sums, errors = tile_codec.sum_by_class(payloads, handles, fail)
+                arrays.append(sums)
+                names.append("classes")
             else:
                 lists, errors = tile_codec.decode_segment_lists(payloads, handles, fields, fail)
                 arrays.append(lists)
@@ -67,7 +71,8 @@ def decode_column(df: DataFrame, kind: str = "segments", payload_col: str = "pay
     """Decode the road-tile payloads in ``payload_col``.
 
     ``kind='segments'`` adds ``segments`` (array of structs of ``fields``, in
-    payload order); ``kind='summary'`` adds ``n_segments`` and ``tile_total``.
+    payload order); ``kind='summary'`` adds ``n_segments`` and ``tile_total``;
+    ``kind='classes'`` adds ``classes``, these two for each road class.
     A null payload counts as a missing blob. With ``fail`` a missing or
     undecodable payload fails the job; otherwise the new columns are null and
     ``decode_error`` says ``missing`` or ``undecodable``.
@@ -75,6 +80,9 @@ def decode_column(df: DataFrame, kind: str = "segments", payload_col: str = "pay
     out = [f for f in df.schema.fields if not (drop_payload and f.name == payload_col)]
     if kind == "summary":
         out += [T.StructField("n_segments", T.IntegerType()), T.StructField("tile_total", T.DoubleType())]
+    elif kind == "classes":
+        out.append(T.StructField("classes", T.ArrayType(
+            T.StructType.fromDDL("road_class int, n_segments long, total_length double"))))
     elif kind == "segments":
         out.append(T.StructField("segments", _segment_type(fields)))
     else:
@@ -107,6 +115,30 @@ def blob_summaries(payloads: DataFrame) -> DataFrame:
                            F.when(F.col("_bad") == 1, F.lit("undecodable")).alias("decode_error"))
 
 
+def lookup_blobs(payloads: DataFrame, handles: Sequence[str]) -> DataFrame:
+    """The blob rows of a few ``handles``, without reading the others' bytes where the store allows it.
+
+    The handles become equality filters on the scan. In a store sorted by
+    handle, such as the ingested one, Parquet then reads only the pages that
+    may hold one of them.
+    """
+    # Longer lists would reach Parquet as a mere range from the least to the greatest value.
+    found = [F.col("data_handle").isin(list(handles[i:i + 10])) for i in range(0, len(handles), 10)]
+    while len(found) > 1:
+        found = [a | b for a, b in zip(found[::2], found[1::2])] + found[len(found) // 2 * 2:]
+    return payloads.where(found[0] if found else F.lit(False))
+
+
+def blob_class_lengths(payloads: DataFrame) -> DataFrame:
+    """One row per stored handle: ``classes``, its (road_class, n_segments, total_length), and decode_error.
+
+    As in :func:`blob_summaries`, blobs are decoded and summed where they are
+    scanned, and only the sums are shuffled.
+    """
+    decoded = decode_column(payloads.select("data_handle", "payload"), kind="classes", fail=False)
+    return decoded.dropDuplicates(["data_handle"])
+
+
 def fault_of(found: Column, decode_error: Column) -> Column:
     """The fault text of a tile's blob: null when present and decodable."""
     return F.when(~found, F.lit("missing")).otherwise(decode_error)

@@ -2,8 +2,8 @@
 
 Whole-layer totals use :func:`tessera.operators.payloads.attach_summaries`:
 blobs are decoded where they are scanned and only per-blob numbers are
-shuffled. Breakdowns that need individual segments (road class, areas) fetch
-and decode only the live blobs, then aggregate with partial aggregation.
+shuffled; breakdowns by road class do the same with sums per blob and class.
+Jobs that need individual segments fetch and decode only the live blobs.
 """
 
 from __future__ import annotations
@@ -52,11 +52,23 @@ def live_segments(listing: DataFrame, payloads: DataFrame, layer: str, version:
     return P.explode_segments(decoded, keep=("tile_id", "data_handle"))
 
 
+def tile_class_lengths(listing: DataFrame, payloads: DataFrame, layer: str, version: int) -> DataFrame:
+    """Per live tile and road class in it: tile_id, road_class, n_segments and total_length.
+
+    A missing or undecodable blob fails the job. Empty tiles give no rows.
+    """
+    snap = S.layer_snapshot(listing, layer, version).select("tile_id", "data_handle")
+    sums = P.blob_class_lengths(payloads).withColumn("_found", F.lit(True))
+    joined = snap.join(sums, "data_handle", "left")
+    checked = P.without_faults(joined, P.fault_of(F.col("_found").isNotNull(), F.col("decode_error")))
+    # An outer explode keeps the rows of empty tiles until they were checked.
+    return checked.select("tile_id", F.explode_outer("classes").alias("c")).where("c is not null").select("tile_id", "c.*")
+
+
 def length_by_road_class(listing: DataFrame, payloads: DataFrame, layer: str, version: int) -> DataFrame:
     """Per road class: n_segments, total_length and share of the layer total."""
-    segs = live_segments(listing, payloads, layer, version, fields=("length", "road_class"))
-    per_class = segs.groupBy("road_class").agg(
-        F.count(F.lit(1)).alias("n_segments"), F.sum("length").alias("total_length"))
+    per_class = tile_class_lengths(listing, payloads, layer, version).groupBy("road_class").agg(
+        F.sum("n_segments").alias("n_segments"), F.sum("total_length").alias("total_length"))
     # At most one row per road class, so a window over all rows is tiny.
     whole = F.sum("total_length").over(Window.partitionBy(F.lit(1)))
     return per_class.select("road_class", "n_segments", "total_length",
@@ -94,8 +106,7 @@ def parent_tile_rollup(listing: DataFrame, payloads: DataFrame, layers: DataFram
 def road_class_mix_by_parent_tile(listing: DataFrame, payloads: DataFrame, layers: DataFrame,
                                   layer: str, version: int, parent_level: int) -> DataFrame:
     """Per ancestor tile and road class: total length and its share of the ancestor's length."""
-    segs = live_segments(listing, payloads, layer, version, fields=("length", "road_class"))
-    per_tile = segs.groupBy("tile_id", "road_class").agg(F.sum("length").alias("total_length"))
+    per_tile = tile_class_lengths(listing, payloads, layer, version)
     mixed = with_parent(per_tile, layers, layer, parent_level).groupBy("parent_id", "road_class").agg(
         F.sum("total_length").alias("total_length"))
     # A window per ancestor holds at most one row per road class.

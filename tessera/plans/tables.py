@@ -18,6 +18,10 @@ from tessera.operators.quality import road_layers
 
 LISTING_KEY = ["layer", "tile_id", "version"]
 
+# Pages of few rows in every column, since those of the handle column decide what
+# a lookup skips, and no dictionary, since handles and payloads all differ.
+SMALL_PAGES = {"parquet.page.row.count.limit": "32", "parquet.enable.dictionary": "false"}
+
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     if not session.path_exists(spark, f"{path}/_SUCCESS"):
@@ -27,12 +31,12 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
-                partition_by: list[str] | None = None) -> None:
+                partition_by: list[str] | None = None, options: dict[str, str] | None = None) -> None:
     """Append rows whose key is not yet stored at ``path`` (idempotent append)."""
     existing = _read_or_none(spark, path)
     if existing is not None:
         rows = rows.join(existing.select(*key).distinct(), key, "left_anti")
-    writer = rows.write.mode("append")
+    writer = rows.write.mode("append").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -94,7 +98,7 @@ def ingest_tile_payloads(spark: SparkSession, payloads: DataFrame, table_path: s
     conflict: all its rows are in the quarantine, and the table returned has
     none of them. Conflicts are found on SHA-256 digests, so only handles and
     digests are shuffled for the check. The table is range-partitioned and
-    sorted by handle, so a lookup of a few handles skips most row groups.
+    sorted by handle in small pages, so a lookup of a few handles skips most pages.
     """
     blob = "data_handle string, payload binary, payload_bytes int, uploaded_at timestamp, digest string"
     held = "data_handle string, payload binary, uploaded_at timestamp, reason string"
@@ -120,7 +124,7 @@ def ingest_tile_payloads(spark: SparkSession, payloads: DataFrame, table_path: s
         .select("data_handle", "payload", F.length("payload").cast("int").alias("payload_bytes"),
                 F.col("_first_upload").alias("uploaded_at"), F.col("_digest").alias("digest"))
     ordered = blobs.repartitionByRange(partitions, "data_handle") if partitions else blobs.repartitionByRange("data_handle")
-    _append_new(spark, ordered.sortWithinPartitions("data_handle"), table_path, ["data_handle"])
+    _append_new(spark, ordered.sortWithinPartitions("data_handle"), table_path, ["data_handle"], options=SMALL_PAGES)
     held_back = spark.read.schema(held).parquet(quarantine_path).select("data_handle").distinct()
     return spark.read.schema(blob).parquet(table_path).join(held_back, "data_handle", "left_anti") \
         .select("data_handle", "payload", "payload_bytes", "uploaded_at")
