@@ -4,7 +4,9 @@ A document is the weighted set of its five-word shingles: how often a shingle
 occurs in it, times a weight that grows with the logarithm of its rarity.
 Improved consistent weighted sampling draws shingles so that two documents
 agree in a draw with a probability that is their weighted Jaccard similarity.
-Draws are joined in bands, and candidates are verified with that similarity.
+Draws are joined in bands, and each text is verified against the ends of its
+bands. Texts of bands that this leaves in several groups are joined once more on
+their rarest shingles, by a prefix filter that misses no similar pair.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ from tessera.llm.text_arrays import WordReader, mix, slices
 COMMON = 0.01
 BANDS, BAND_DRAWS = 12, 3  # similarity 0.8 is missed with probability 0.0002
 SIMILARITY = 0.8
+LEFT = ["weight_left", "weight", "number_left", "number"]
 
 
 class ShingleSets:
@@ -192,6 +196,84 @@ def likeness(a: bytes, b: bytes, rare: Rarity) -> float:
     return max(weighted, len(shared) / (len(x) + len(y) - len(shared)))
 
 
+def rarest(stored: bytes, shared: np.ndarray, found_in: np.ndarray, rare: Rarity, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a stored set by which every set that reaches ``similarity`` can be found.
+
+    ``shared`` are its shingles that other sets have too, ``found_in`` the number
+    of sets with each. In order of that number, two similar sets have a common
+    shingle before the point where less than ``similarity`` of either set is left.
+    With each shingle comes a row of LEFT: what is left of the set from it on, and
+    the whole set, by weight and by number of shingles.
+    """
+    shingle, count = np.unique(np.frombuffer(stored, np.uint32), return_counts=True)
+    found = np.ones(len(shingle), np.int64)
+    found[np.searchsorted(shingle, shared)] = found_in
+    order = np.lexsort((shingle, found))
+    wanted, left_of = np.zeros(len(shingle), bool), []
+    for weight in (count * rare(shingle).astype(float), np.ones(len(shingle))):
+        left = np.cumsum(weight[order][::-1])[::-1]
+        wanted |= left >= similarity * left[0] * (1 - 1e-6)
+        left_of += [left, np.full(len(left), left[0])]
+    wanted &= found[order] > 1
+    return shingle[order][wanted], np.stack(left_of, 1)[wanted]
+
+
+def rarest_shingles(sets: DataFrame, known: Broadcast, similarity: float) -> DataFrame:
+    """(content, shingle, and LEFT): what ``rarest`` gives for each of ``sets`` (id, content, shingles)."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, stored in zip(batch.column("id").to_pylist(), batch.column("shingles"), strict=True):
+                shingle = np.unique(np.frombuffer(stored.as_py(), np.uint32)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingle), key)), pa.array(shingle)], ["id", "shingle"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rare = Rarity(*known.value)
+        for batch in batches:
+            chosen, left = [np.empty(0, np.int64)], [np.empty((0, len(LEFT)))]
+            for stored, shared in zip(batch.column("shingles"), batch.column("shared"), strict=True):
+                shingle, found = (shared.values.field(k).to_numpy() for k in ("shingle", "found"))
+                keys, rest = rarest(stored.as_py(), shingle.astype(np.uint32), found, rare, similarity)
+                chosen.append(keys.astype(np.int64))
+                left.append(rest)
+            rows = pa.array(np.repeat(np.arange(batch.num_rows), [len(c) for c in chosen[1:]]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("content").take(rows), pa.array(np.concatenate(chosen)),
+                 *(pa.array(column) for column in np.concatenate(left).T.copy())], ["content", "shingle", *LEFT])
+
+    held = saved(sets.select("id", "shingles").mapInArrow(spread, "id long, shingle long"), "held-shingles")
+    several = held.groupBy("shingle").agg(F.count("*").alias("found")).where("found > 1")
+    shared = held.join(several, "shingle").groupBy("id").agg(F.collect_list(F.struct("shingle", "found")).alias("shared"))
+    return saved(sets.join(shared, "id").select("content", "shingles", "shared")
+                 .mapInArrow(choose, "content string, shingle long, " + ", ".join(f"{name} double" for name in LEFT)), "rarest-shingles")
+
+
+def central_pairs(keys: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each set in ``keys`` with the set of each shingle that has the least of its own before it.
+
+    They join most of a large group, so that few pairs between groups remain.
+    """
+    centres = keys.groupBy("shingle").agg(F.max(F.struct(F.col("number_left") / F.col("number"), "content")).alias("centre"))
+    return (keys.join(centres, "shingle").where("content <> centre.content")
+            .select(F.least("content", "centre.content").alias("a"), F.greatest("content", "centre.content").alias("b")).distinct())
+
+
+def pairs_between_groups(keys: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of sets in ``keys`` with different labels (node, label): all that can reach ``similarity``.
+
+    From their first common shingle on, both sets must have enough left for the
+    overlap that the similarity asks for; other pairs are not made.
+    """
+    keys = (keys.join(labels.withColumnRenamed("node", "content"), "content", "left")
+            .withColumn("label", F.coalesce("label", "content")))
+    mixed = keys.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
+    keys = saved(keys.join(mixed, "shingle"), "rarest-between-groups")
+    overlap = similarity / (1 + similarity) * (1 - 1e-6)
+    enough = lambda size: F.least(f"one.{size}_left", f"two.{size}_left") >= overlap * (F.col(f"one.{size}") + F.col(f"two.{size}"))
+    together = F.expr("one.shingle = two.shingle and one.label < two.label") & (enough("weight") | enough("number"))
+    return (keys.alias("one").join(keys.alias("two"), together)
+            .select(F.least("one.content", "two.content").alias("a"), F.greatest("one.content", "two.content").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Each row's group of near copies: (doc_id, text_md5, content, group, class_id, links).
 
@@ -199,7 +281,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     share a group. ``class_id`` is the least doc_id of the group, ``group`` the
     least content key, and ``links`` counts the other texts that this text was
     compared with and resembles: texts that share a band are compared with the
-    band's first and last member, not each with each.
+    band's first and last member, and with similar texts of other groups, but not
+    each with each inside a group.
     A null text counts as empty, and texts without words are alike only if they
     are equal. Ids may be null or repeated: there is one result row per input
     row. An empty table gives an empty result.
@@ -229,7 +312,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
                    .mapInArrow(sign, f"doc_id {id_type}, text_md5 string, content string, bands array<long>"), "signatures")
     contents = signed.where("bands is not null").groupBy("content").agg(F.first("bands").alias("bands"))
     members = saved(contents.select("content", F.posexplode("bands").alias("band", "value")), "bands")
-    ends = saved(members.groupBy("band", "value").agg(F.min("content").alias("low"), F.max("content").alias("high"))
+    ends = saved(members.groupBy("band", "value").agg(F.min("content").alias("low"), F.max("content").alias("high"), F.count("*").alias("size"))
                  .where("low < high"), "band-ends")
     pairs = saved(members.join(ends, ["band", "value"]).select("content", F.explode(F.array("low", "high")).alias("other"))
                   .where("content <> other")
@@ -254,9 +337,6 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     stored = saved(texts.select("text").mapInArrow(store, "content string, shingles binary").join(wanted, "content", "left_semi")
                    .dropDuplicates(["content"]), "shingle-sets")
-    sides = (pairs.join(stored.select(F.col("content").alias("a"), F.col("shingles").alias("left")), "a")
-             .join(stored.select(F.col("content").alias("b"), F.col("shingles").alias("right")), "b"))
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rare = Rarity(*known.value)
         for batch in batches:
@@ -264,9 +344,29 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
                      for x, y in zip(batch.column("left"), batch.column("right"), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    links = saved(sides.mapInArrow(verify, "a string, b string"), "verified-links")
+    def verified(pairs: DataFrame) -> DataFrame:
+        sides = (pairs.join(stored.select(F.col("content").alias("a"), F.col("shingles").alias("left")), "a")
+                 .join(stored.select(F.col("content").alias("b"), F.col("shingles").alias("right")), "b"))
+        return saved(sides.mapInArrow(verify, "a string, b string"), "verified-links")
+
+    links = verified(pairs)
+    labels = components(links)
+    # Up to three members of a band have all been compared with each other.
+    crowded = saved(members.join(ends.where("size > 3").select("band", "value"), ["band", "value"])
+                    .join(labels.withColumnRenamed("node", "content"), "content", "left")
+                    .select("band", "value", "content", F.coalesce("label", "content").alias("label")), "crowded-bands")
+    mixed = crowded.groupBy("band", "value").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    apart = saved(crowded.join(mixed, ["band", "value"], "left_semi").select("content").distinct()
+                  .withColumn("id", F.monotonically_increasing_id()), "texts-apart")
+    if not apart.isEmpty():
+        keys = rarest_shingles(apart.join(stored, "content"), known, similarity)
+        for between in (False, True):
+            more = verified(pairs_between_groups(keys, labels, similarity) if between else central_pairs(keys).join(pairs, ["a", "b"], "left_anti"))
+            if not more.isEmpty():
+                links = links.union(more)
+                labels = components(links)
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    groups = components(links).join(degrees, "node").withColumnRenamed("node", "content")
+    groups = labels.join(degrees, "node").withColumnRenamed("node", "content")
     contents = saved(signed.groupBy("content").agg(F.min("doc_id").alias("least")).join(groups, "content", "left")
                      .select("content", "least", F.coalesce("label", "content").alias("group"), F.coalesce("links", F.lit(0)).alias("links")),
                      "contents")

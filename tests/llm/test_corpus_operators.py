@@ -78,6 +78,18 @@ def test_near_duplicates_agree_with_brute_force(spark):
     assert pairs and pairs <= exact
 
 
+def test_near_copies_are_found_among_texts_that_share_a_passage(spark):
+    passage, rows = prose(700, 80), []
+    for i in range(300):
+        own = prose(1000 + i, 20).split()
+        rows.append((i, f"{passage} {' '.join(own)}", "a"))
+        if i < 60:
+            own[6] = own[14] = "changed"
+            rows.append((1000 + i, f"{passage} {' '.join(own)}", "a"))
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table(spark, rows)).collect()}
+    assert found == {i: i % 1000 for i, _, _ in rows}
+
+
 def test_components_join_chains(spark):
     links = [(f"{i:03}", f"{i + 1:03}") for i in range(40)] + [("a", "b")]
     found = {r.node: r.label for r in components.components(spark.createDataFrame(links, "a string, b string")).collect()}
