@@ -9,6 +9,7 @@ distance verifies the text around each hit.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
 EDITS = 0.05  # edits allowed, as a share of an item's characters
-SHORT = 5  # items of fewer words only match a document that is nothing else
+SHORT = 10  # items of fewer letters only match a document that is nothing else
 BLOCK_CHARS = 2_000_000  # item text that one pass over the documents searches
 GAPS = re.compile(r"[\W_]+")
 
@@ -26,6 +27,11 @@ def plain(text: str | None) -> str:
     return GAPS.sub(" ", (text or "").lower()).strip()
 
 
+def letters(text: str) -> int:
+    """The number of letters and digits; a wide one, such as a Chinese character, says as much as two."""
+    return sum(1 + (unicodedata.east_asian_width(char) in "WF") for char in text if char != " ")
+
+
 def distance(pattern: str, text: str) -> int:
     """The least edit distance between ``pattern`` and any part of ``text``."""
     places: dict[str, int] = {}
@@ -79,7 +85,7 @@ class ItemMatcher:
         for i, found in windows.items():
             item, wanted = self.items[i]
             spare = self.budget(wanted)
-            if wanted.count(" ") + 1 < SHORT and abs(len(text) - len(wanted)) > spare:
+            if letters(wanted) < SHORT and abs(len(text) - len(wanted)) > spare:
                 continue
             joined = []
             for start, stop in sorted(found):
@@ -110,7 +116,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits) for each document of ``docs`` and item of ``benchmark`` that it holds.
 
     An item counts as held if the document has a passage within the budget of
-    edits, case, marks and white space aside. Null and empty texts hold nothing.
+    edits, case, marks and white space aside. Items of fewer than SHORT letters
+    occur in any text by chance, so they only count if the document is nothing
+    else. Null and empty texts hold nothing.
     Rows that repeat in ``docs`` repeat in the result.
     """
     docs = docs.select("doc_id", "text")

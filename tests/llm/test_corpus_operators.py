@@ -199,6 +199,14 @@ def test_benchmark_items_are_found_within_the_budget(spark, odd, empty):
     assert decontamination.without_benchmark_items(odd, tests.limit(0)).count() == 11
 
 
+def test_items_of_few_words_are_found_inside_documents():
+    items = ["水在标准大气压下的沸点是多少", "น้ำเดือดที่อุณหภูมิเท่าใด", "Donaudampfschifffahrtsgesellschaft gegründet wann?"]
+    matcher = decontamination.ItemMatcher(list(enumerate(items)))
+    for i, item in enumerate(items):
+        assert list(matcher.matches(f"{prose(60, 30)} {item} {prose(61, 30)}")) == [(i, 0)]
+    assert list(matcher.matches(f"请回答{items[0]}谢谢")) == [(0, 0)]
+
+
 def test_quality_prefers_what_labels_prefer(spark, odd, empty):
     rows = [(i, prose(i, 80), "a") if i % 2 else (i, " ".join(w + "###" for w in prose(i, 80).split()), "a") for i in range(120)]
     docs = table(spark, rows)
