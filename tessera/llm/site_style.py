@@ -30,11 +30,12 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Tags that stand within a line of text; all others begin a new block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q",
           "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
-#: Words in class, id and role attributes of branches that are not main text.
+#: Whole names in class, id and role attributes of branches that are not main text.
+#: Longer names that contain such a word can mean anything; the style tree decides about them.
 PARTS = re.compile(
-    r"(?<![a-z])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|gdpr|header|masthead|menu|modal|"
+    r"(?<!\S)(ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|gdpr|header|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar|signup|"
-    r"social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo)(?![a-z])")
+    r"social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo)(?!\S)")
 TAIL = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")  # a tag that the end of a page cuts off
 
 
@@ -43,14 +44,17 @@ class Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, whether it is left out
-        self.blocks: list[tuple[str, str]] = []
+        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]  # tag, path, whether its tag leaves it out, doubts
+        self.blocks: list[tuple[str, str, tuple[int, ...]]] = []
+        self.doubts = 0  # branches so far whose names say that they are not main text
+        self.wrappers: set[int] = set()  # those that hold an article or main element
+        self.main_outside = False  # whether such an element is in none of them
         self.text: list[str] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((self.open[-1][1], text))
+            self.blocks.append((self.open[-1][1], text, self.open[-1][3]))
         self.text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -63,10 +67,15 @@ class Page(HTMLParser):
             return
         if tag == "p" and self.open[-1][0] == "p":
             self.open.pop()
-        _, path, out = self.open[-1]
-        inside = any(t in MAIN for t, _, _ in self.open) if tag == "header" else False
-        out = out or tag in ASIDE or tag == "header" and not inside or tag not in MAIN and tag != "body" and bool(PARTS.search(names))
-        self.open.append((tag, f"{path}/{tag}" + "".join(f".{n}" for n in re.findall(r"[a-z_-]+", names)), out))
+        _, path, out, doubts = self.open[-1]
+        out = out or tag in ASIDE or tag == "header" and not any(t in MAIN for t, *_ in self.open)
+        if tag in MAIN and not out:
+            self.wrappers.update(doubts)
+            self.main_outside |= not doubts
+        elif tag not in MAIN and tag != "body" and PARTS.search(names):
+            self.doubts += 1
+            doubts = (*doubts, self.doubts)
+        self.open.append((tag, f"{path}/{tag}" + "".join(f".{n}" for n in re.findall(r"[a-z_-]+", names)), out, doubts))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -82,12 +91,16 @@ class Page(HTMLParser):
 
 
 def page_blocks(html: str | None) -> list[tuple[str, str]]:
-    """(path, text) of each block of a page that its markup does not leave out, in page order."""
+    """(path, text) of each block of a page that its markup does not leave out, in page order.
+
+    A branch that holds the page's only article or main element stays, whatever its names say.
+    """
     page = Page()
     page.feed(TAIL.sub("", html or ""))
     page.close()
     page.flush()
-    return page.blocks
+    wrappers = set() if page.main_outside else page.wrappers
+    return [(path, text) for path, text, doubts in page.blocks if wrappers.issuperset(doubts)]
 
 
 def host(url: str | None) -> str:

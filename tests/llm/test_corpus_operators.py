@@ -254,6 +254,15 @@ def test_languages_are_told_apart_and_mixed(spark, empty, odd):
     assert {r.lang_pred for r in language.with_languages(odd, language.language_model(empty)).collect()} == {"und"}
 
 
+def test_names_of_wrappers_do_not_empty_a_page():
+    def text(html):
+        return " ".join(t for _, t in site_style.page_blocks(html))
+    for names in ("layout has-sidebar", "no-sidebar", "sidebar"):
+        assert text(f"<div class='{names}'><nav>no</nav><main><p>Text</p></main><div class='share'>no</div></div>") == "Text"
+    assert text("<article><div class='article-header'><h1>Headline</h1></div><p>Text</p></article>") == "Headline Text"
+    assert text("<main>Text</main><div class='comments'><article>no</article></div>") == "Text"
+
+
 def test_main_text_drops_what_the_site_repeats(spark):
     def page(i):
         return (f"<html><head><title>t</title></head><body><nav>menu</nav><div class='x'>Same on all pages</div><div class='story'>Text &amp; {i}"
