@@ -3,7 +3,7 @@
 The pages of a host are merged into one tree: nodes with the same path of tags
 and classes become one. A node whose content or layout differs from page to
 page is important; one that repeats itself, such as a notice on every page, is
-not, and its branch is removed from each page. Tags and class names that state
+not, and is removed from each page, also inside articles. Tags and class names that state
 their part in a page (menus, footers, adverts and the like) decide first.
 """
 
@@ -24,7 +24,7 @@ FEW_PAGES = 5  # below this number of pages a node's repetition proves nothing
 #: Tags that are never part of the main text.
 ASIDE = {"head", "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "button", "select", "textarea",
          "iframe", "object", "svg", "canvas", "dialog", "menu"}
-#: Tags that hold the main text, whatever the pages of a host share.
+#: Tags that hold the main text.
 MAIN = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Tags that stand within a line of text; all others begin a new block.
@@ -136,7 +136,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     The text has no menus, headers, footers, sidebars, notices, adverts, forms,
     scripts, styles or reader comments. White space inside a block is one space,
     and so is each border between blocks. A null or empty page has an empty
-    text. Pages without a URL share a host of their own. Rows may repeat.
+    text. Pages without a URL share a host of their own. Rows may repeat. An
+    article that a host repeats as a whole stays. So does a repeated notice whose
+    node has the same path of tags and classes as changing text.
     """
     id_type = pages.schema["page_id"].dataType.simpleString()
     block = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))
@@ -150,10 +152,10 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     parsed = saved(pages.select("page_id", F.col("url").cast("string").alias("url"), "html")
                    .mapInArrow(run, f"page_id {id_type}, url string, host string, blocks array<struct<path:string,text:string>>"), "page-blocks")
-    free = F.filter("blocks", lambda b: ~b.path.rlike("/(article|main)(?![a-z])"))
-    shared = parsed.select("host", F.xxhash64("page_id", "url").alias("page"), F.explode(free).alias("block")).select("host", "page", "block.*")
+    shared = parsed.select("host", F.xxhash64("page_id", "url").alias("page"), F.explode("blocks").alias("block")).select("host", "page", "block.*")
     nodes = saved(unimportant_nodes(shared), "unimportant-nodes")
-    below = lambda b: F.exists("paths", lambda p: (b.path == p) | b.path.startswith(F.concat(p, F.lit("/"))))
-    kept = F.when(F.col("paths").isNull(), F.col("blocks")).otherwise(F.filter("blocks", lambda b: ~below(b)))
-    return (parsed.join(nodes, "host", "left")
+    repeated = lambda b: F.array_contains(F.coalesce("paths", F.array().cast("array<string>")), b.path)
+    inside = lambda b: b.path.rlike("/(article|main)(?![a-z])")
+    kept = F.filter("blocks", lambda b: ~repeated(b) | inside(b) & ~F.col("changes"))
+    return (parsed.join(nodes, "host", "left").withColumn("changes", F.exists("blocks", lambda b: inside(b) & ~repeated(b)))
             .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b.text), " ").alias("text")))

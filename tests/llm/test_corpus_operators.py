@@ -263,6 +263,13 @@ def test_names_of_wrappers_do_not_empty_a_page():
     assert text("<main>Text</main><div class='comments'><article>no</article></div>") == "Text"
 
 
+def test_main_text_drops_what_the_site_repeats_inside_articles(spark):
+    rows = [(i, f"https://a.example/{i}", f"<article>By us<p>{prose(i, 9)}</p><div class='box'>Read our terms</div></article>") for i in range(8)]
+    rows += [(i, f"https://b.example/{i}", "<article><p>One text on all pages</p></article>") for i in range(10, 18)]
+    found = {r.page_id: r.text for r in site_style.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: prose(i, 9) if i < 10 else "One text on all pages" for i, *_ in rows}
+
+
 def test_main_text_drops_what_the_site_repeats(spark):
     def page(i):
         return (f"<html><head><title>t</title></head><body><nav>menu</nav><div class='x'>Same on all pages</div><div class='story'>Text &amp; {i}"
