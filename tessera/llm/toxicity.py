@@ -2,7 +2,8 @@
 
 The lexicon holds common insults and the words that mark toxic documents in a
 labelled sample. A trie of its terms, walked together with Levenshtein automata,
-accepts each word within one edit of a term. The words around a hit tell whether
+accepts each word within one edit of a term, or two of a long one; a swap of
+neighbouring letters is one edit. The words around a hit tell whether
 it is quoted or aimed at somebody; only the latter counts in full.
 """
 
@@ -29,40 +30,62 @@ REPORTING = {"said", "says", "called", "wrote", "quoted", "quote", "word", "word
 OPENING, CLOSING = "\"'“„«‘(", "\"'”“»’)"
 WINDOW = 6  # words before and after a hit that decide about quotation
 QUOTED, NEAR = 0.2, 0.8  # what a quoted term and a misspelled one count
-LONG = 5  # letters from which a term may be misspelled
+LONG, VERY_LONG = 5, 8  # letters from which a term may have one edit, and two
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
 class Lexicon:
-    """Accepts words that are terms or within one edit of a longer term."""
+    """Accepts words that are terms or within the edits that a longer term may have.
+
+    A state is a set of places (trie node, edits so far, letter that must follow to end a swap).
+    """
 
     def __init__(self, terms: list[str], harmless: set[str]) -> None:
         self.harmless = harmless.difference(terms)
         self.children: list[dict[str, int]] = [{}]
-        self.ends: dict[int, int] = {}
+        self.ends: dict[int, int] = {}  # the edits that the term ending at a node may have
+        self.most = [0]  # the same for the terms that lead through a node, at most
         for term in terms:
-            node = 0
+            node, allowed = 0, (len(term) >= LONG) + (len(term) >= VERY_LONG)
+            self.most[0] = max(self.most[0], allowed)
             for char in term:
                 if char not in self.children[node]:
                     self.children[node][char] = len(self.children)
                     self.children.append({})
+                    self.most.append(0)
                 node = self.children[node][char]
-            self.ends[node] = len(term)
+                self.most[node] = max(self.most[node], allowed)
+            self.ends[node] = allowed
         self.steps: dict[frozenset, dict[str, frozenset]] = {}
-        self.start = self.closed({(0, 0)})
+        self.start = self.closed({(0, 0, "")})
         self.known: dict[str, float] = {}
 
-    def closed(self, places: set[tuple[int, int]]) -> frozenset:
-        """Trie places with their edits so far, and those reached by leaving out a letter of a term."""
-        return frozenset(places | {(child, 1) for node, edits in places if not edits for child in self.children[node].values()})
+    def closed(self, places: set[tuple[int, int, str]]) -> frozenset:
+        """The places that terms still allow, and those reached by leaving out letters of a term."""
+        least: dict[tuple[int, str], int] = {}
+        todo = list(places)
+        while todo:
+            node, edits, swap = todo.pop()
+            if edits <= self.most[node] and edits < least.get((node, swap), 3):
+                least[node, swap] = edits
+                if not swap:
+                    todo += [(child, edits + 1, "") for child in self.children[node].values()]
+        return frozenset((node, edits, swap) for (node, swap), edits in least.items())
 
     def step(self, state: frozenset, char: str) -> frozenset:
         after = self.steps.setdefault(state, {})
         if char not in after:
-            places = {(self.children[node][char], edits) for node, edits in state if char in self.children[node]}
-            for node, edits in state:
-                if not edits:
-                    places |= {(node, 1), *((child, 1) for child in self.children[node].values())}
+            places = set()
+            for node, edits, swap in state:
+                if swap:
+                    if swap == char:
+                        places.add((node, edits, ""))
+                    continue
+                places.add((node, edits + 1, ""))
+                for letter, child in self.children[node].items():
+                    places.add((child, edits + (letter != char), ""))
+                    if letter != char and char in self.children[child]:
+                        places.add((self.children[child][char], edits + 1, letter))
             after[char] = self.closed(places)
         return after[char]
 
@@ -76,9 +99,9 @@ class Lexicon:
                 state = self.step(state, char)
                 if not state:
                     break
-            ends = {(edits, self.ends[node]) for node, edits in state if node in self.ends} if word else set()
-            exact = any(not edits for edits, _ in ends)
-            near = any(length >= LONG for _, length in ends) and word not in self.harmless
+            ends = {edits for node, edits, swap in state if not swap and edits <= self.ends.get(node, -1)} if word else set()
+            exact = 0 in ends
+            near = bool(ends) and word not in self.harmless
             self.known[token] = 1.0 if exact else NEAR if near else 0.0
         return self.known[token]
 
@@ -105,10 +128,11 @@ class Lexicon:
 
 
 def learned_words(sample: DataFrame) -> tuple[list[str], set[str]]:
-    """Terms that mark toxic texts of ``sample`` (label, text), and words of clean texts that resemble terms.
+    """Terms that mark toxic texts of ``sample`` (label, text), and harmless words that resemble terms.
 
     A term is in at least three toxic texts, and at least 20 times as frequent in
-    them as in clean ones.
+    them as in clean ones. A word is harmless if its share of the clean texts is
+    greater than that of the toxic ones, with one more toxic text counted.
     """
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"))).alias("word")
     counts = saved(sample.select("label", words).where("word <> ''").groupBy("word")
@@ -124,7 +148,7 @@ def learned_words(sample: DataFrame) -> tuple[list[str], set[str]]:
         for batch in batches:
             yield batch.filter(pa.array([lexicon.weight(w) == NEAR for w in batch.column("word").to_pylist()], pa.bool_()))
 
-    clean_words = counts.where(F.col("all") > F.col("toxic")).select("word")
+    clean_words = counts.where((F.col("all") - F.col("toxic")) / max(clean, 1) > (F.col("toxic") + 1) / max(toxic, 1)).select("word")
     return terms, {r.word for r in clean_words.mapInArrow(alike, "word string").collect()}
 
 

@@ -240,6 +240,14 @@ def test_lexicon_accepts_exactly_one_edit():
         assert lexicon.weight(word) == want, word
 
 
+def test_lexicon_accepts_swaps_and_two_edits_of_long_terms():
+    lexicon = toxicity.Lexicon(["idiot", "moron", "worthless"], set())
+    for word in ["idoit", "mroon", "wortless", "wrothles", "worthlesss", "vorthles", "owrthelss"]:
+        assert lexicon.weight(word) == toxicity.NEAR, word
+    for word in ["idto", "mrono", "worth", "wrthls", "pilot"]:
+        assert lexicon.weight(word) == 0, word
+
+
 def test_languages_are_told_apart_and_mixed(spark, empty, odd):
     def made(letters, seed, n):
         draw = random.Random(seed)
