@@ -21,7 +21,6 @@ from tessera.llm.common import labelled_sample, saved
 from tessera.llm.regression import fit_logistic, sigmoid
 
 SAMPLE = 20_000  # labelled documents that terms and weights are learned from, at most
-MOST_TERMS = 500
 #: Common English insults; a labelled sample adds those of other languages.
 INSULTS = ("asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "idiot", "imbecile", "jackass", "loser",
            "moron", "pathetic", "retard", "scum", "scumbag", "stupid", "trash", "worthless")
@@ -140,7 +139,7 @@ def learned_words(sample: DataFrame) -> tuple[list[str], set[str]]:
     total = sample.agg(F.sum("label"), F.count("*")).first()
     toxic, clean = total[0] or 0, total[1] - (total[0] or 0)
     often = F.col("toxic") / max(toxic, 1) >= 20 * (F.col("all") - F.col("toxic") + 0.2) / max(clean, 1)
-    found = counts.where("toxic >= 3").where(often).orderBy(F.desc("toxic"), "word").limit(MOST_TERMS).collect()
+    found = counts.where("toxic >= 3").where(often).collect()
     terms = sorted({*INSULTS, *(r.word for r in found)})
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -248,6 +248,12 @@ def test_lexicon_accepts_swaps_and_two_edits_of_long_terms():
         assert lexicon.weight(word) == 0, word
 
 
+def test_all_terms_of_a_labelled_sample_are_learned(spark):
+    words = {f"term{i}" for i in range(700)}
+    sample = spark.createDataFrame([(1, " ".join([*sorted(words), f"own{i}"])) for i in range(3)] + [(0, prose(i, 50)) for i in range(10)], "label int, text string")
+    assert words <= set(toxicity.learned_words(sample)[0])
+
+
 def test_languages_are_told_apart_and_mixed(spark, empty, odd):
     def made(letters, seed, n):
         draw = random.Random(seed)
