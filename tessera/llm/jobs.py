@@ -8,14 +8,15 @@ out tell how good they are.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (decontamination, language, mixing, near_duplicates, quality, site_style, token_counts, token_files,
-                         toxicity)
-from tessera.llm.common import fold
+from tessera.llm import (decontamination, language, mixing, near_duplicates, quality, secret_scan, site_style, token_counts, token_files,
+                         toxicity, vector_codes)
+from tessera.llm.common import fold, saved
 from tessera.session import work_path
 
 
@@ -92,3 +93,28 @@ def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
     path = work_path(spark, "llm", "token-files", unique=True)
     token_files.write_token_files(read(spark, root, "documents"), path, tokenizer_file("word_bpe_49k.json"))
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's code and its error, with the error of all that share its label and a digest of the codebooks."""
+    codes, books = vector_codes.compress(read(spark, root, "embeddings"))
+    # Saved, so that Spark knows their size when it chooses the join.
+    by_label = saved(codes.groupBy(F.col("label").alias("own_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return (codes.join(by_label, F.col("label").eqNullSafe(F.col("own_label")))
+            .select("vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets of each document: how many match each known pattern, and where these and all others stand."""
+    def listed(spans: Column) -> Column:
+        name = lambda s: F.element_at(F.array(*map(F.lit, secret_scan.KINDS)), s["kind"] + 1)
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", name(s), s["start"], s["end"])), ",")
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{secret_scan.KINDS[kind]}")
+
+    found = secret_scan.secrets(read(spark, root, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] < secret_scan.KINDS.index("random"))
+    return found.select("doc_id", *map(number, range(len(secret_scan.KINDS))), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
