@@ -29,6 +29,7 @@ from tessera.llm.text_arrays import WordReader, mix, slices
 COMMON = 0.01
 BANDS, BAND_DRAWS = 12, 3  # similarity 0.8 is missed with probability 0.0002
 SIMILARITY = 0.8
+MERGE = 500_000  # shingles that a task reads before it merges equal ones, or twice as many as it keeps
 LEFT = ["weight_left", "weight", "number_left", "number"]
 
 
@@ -92,7 +93,7 @@ def common_shingles(docs: DataFrame) -> tuple[list[int], list[int], int]:
     """
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, kept, documents, read, lost = ShingleSets(), [[], []], 0, 0, 0
-        held = 0
+        held, limit = 0, MERGE
 
         def cut() -> tuple[np.ndarray, np.ndarray, int]:
             shingle, count = merged(*kept)
@@ -110,9 +111,10 @@ def common_shingles(docs: DataFrame) -> tuple[list[int], list[int], int]:
                 kept[0].append(shingle)
                 kept[1].append(np.ones(len(shingle), np.int64))
                 read, held = read + len(shingle), held + len(shingle)
-                if held > 4_000_000:
+                if held > limit:
                     shingle, count, less = cut()
                     kept, lost, held = [[shingle], [count]], lost + less, len(shingle)
+                    limit = max(MERGE, 2 * held)
         if read:
             shingle, count, less = cut()
             yield pa.RecordBatch.from_arrays(
