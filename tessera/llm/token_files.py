@@ -9,6 +9,7 @@ stand in a list of exceptions. ``block_starts`` tells where each block begins.
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from tessera.llm.text_arrays import slices
 
 BLOCK = 128
 PAGE = 1 << 16  # ids in a page, unless one document has more
+WORD_BYTES = 100  # what a known word takes beside its letters and ids
 PERCENTILE = 0.9  # share of a block that its bit width must hold
 
 
@@ -86,13 +88,13 @@ class WordEncoder:
     distinct word is encoded once and texts are put together from their words.
     """
 
-    def __init__(self, spec: str, end_id: int, most_words: int = 600_000) -> None:
+    def __init__(self, spec: str, end_id: int, most_bytes: int = 80_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.end, self.most_words = np.array([end_id], "<u4").tobytes(), most_words
-        self.known: dict[str, bytes] = {"": b""}
+        self.end, self.most_bytes = np.array([end_id], "<u4").tobytes(), most_bytes
+        self.forget()
         self.letters = Letters()
         for char in filter(str.isalpha, map(chr, range(0x250))):
             plain = self.tokenizer.normalizer.normalize_str(char) if self.tokenizer.normalizer else char
@@ -103,6 +105,10 @@ class WordEncoder:
         if self.tokenizer.encode(probe, add_special_tokens=False).ids != [t.id for t in self.tokenizer.model.tokenize(probe.translate(self.letters))]:
             self.letters.clear()
 
+    def forget(self) -> None:
+        self.known: dict[str, bytes] = {"": b""}
+        self.size = 0  # bytes that the known words take, roughly
+
     def learn(self, words: set[str]) -> None:
         parts, new = [], {}
         for word in words:
@@ -124,17 +130,24 @@ class WordEncoder:
         for word, core, marks in parts:
             if word not in self.known:
                 self.known[word] = self.known[core] + self.known[marks]
+            self.size += 2 * (WORD_BYTES + len(word) + len(self.known[word]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian 32-bit integers."""
-        if len(self.known) > self.most_words:
-            self.known = {"": b""}
+        if self.size > self.most_bytes:
+            self.forget()
         words = [t.replace("\n", " ").split(" ") for t in texts]
         self.learn(set().union(*words).difference(self.known))
         known = self.known
         return [b"".join([*map(known.__getitem__, own), self.end]) for own in words]
 
 
+@functools.cache
+def word_encoder(spec: str, end_id: int) -> WordEncoder:
+    """The encoder that a Python worker keeps for all of its tasks."""
+    return WordEncoder(spec, end_id)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) -> None:
     """Encode ``docs`` (doc_id, text) and write the ids to ``path`` in ascending doc_id order.
 
@@ -153,7 +166,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             return pa.RecordBatch.from_pylist([row | pack(np.frombuffer(b"".join(held), "<u4"))], schema=PAGE_SCHEMA)
 
         for batch in batches:
-            encoder = encoder or WordEncoder(spec.value, end_id)
+            encoder = encoder or word_encoder(spec.value, end_id)
             names, texts = batch.column("doc_id").to_pylist(), [t or "" for t in batch.column("text").to_pylist()]
             for part in slices(texts):
                 for name, data in zip(names[part], encoder.encode(texts[part]), strict=True):
@@ -187,7 +200,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for page in batch.to_pylist():
+            for i in range(batch.num_rows):
+                page = batch.slice(i, 1).to_pylist()[0]
                 data, lengths = unpack(page).astype("<u4").tobytes(), np.array(page["lengths"])
                 ends = np.cumsum(lengths)
                 starts = ends - lengths
