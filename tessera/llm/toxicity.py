@@ -28,9 +28,11 @@ INSULTS = ("asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumb
 REPORTING = {"said", "says", "called", "wrote", "quoted", "quote", "word", "words", "term", "phrase", "slur"}
 OPENING, CLOSING = "\"'“„«‘(", "\"'”“»’)"
 WINDOW = 6  # words before and after a hit that decide about quotation
-QUOTED, NEAR = 0.2, 0.8  # what a quoted term and a misspelled one count
+QUOTED = 0.2  # what a quoted term counts
+NEAR, FAINT = 0.8, 0.4  # the weights of a misspelled insult, and of what resembles a learned term
 LONG, VERY_LONG = 5, 8  # letters from which a term may have one edit, and two
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+MARKS = re.compile(r"[\W_]+")
 
 
 class Lexicon:
@@ -43,6 +45,7 @@ class Lexicon:
         self.harmless = harmless.difference(terms)
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, int] = {}  # the edits that the term ending at a node may have
+        self.insults: set[int] = set()  # the nodes where common insults end
         self.most = [0]  # the same for the terms that lead through a node, at most
         for term in terms:
             node, allowed = 0, (len(term) >= LONG) + (len(term) >= VERY_LONG)
@@ -55,6 +58,8 @@ class Lexicon:
                 node = self.children[node][char]
                 self.most[node] = max(self.most[node], allowed)
             self.ends[node] = allowed
+            if term in INSULTS:
+                self.insults.add(node)
         self.steps: dict[frozenset, dict[str, frozenset]] = {}
         self.start = self.closed({(0, 0, "")})
         self.known: dict[str, float] = {}
@@ -89,39 +94,53 @@ class Lexicon:
         return after[char]
 
     def weight(self, token: str) -> float:
-        """1 for a term, NEAR for a misspelled one, 0 for any other token; marks around it don't count."""
+        """1 for a term, NEAR or FAINT for a misspelled one, 0 for any other token.
+
+        Marks around a token don't count. Those inside may stand for a letter or
+        part two words, so the words between them are weighed too.
+        """
         if token not in self.known:
             if len(self.known) > 300_000:
                 self.known.clear()
-            word, state = EDGES.sub("", token), self.start
-            for char in word:
-                state = self.step(state, char)
-                if not state:
-                    break
-            ends = {edits for node, edits, swap in state if not swap and edits <= self.ends.get(node, -1)} if word else set()
-            exact = 0 in ends
-            near = bool(ends) and word not in self.harmless
-            self.known[token] = 1.0 if exact else NEAR if near else 0.0
+            word = EDGES.sub("", token)
+            self.known[token] = max([self.word_weight(word), *(self.word_weight(w) for w in MARKS.split(word)[1:] + MARKS.split(word)[:-1])])
         return self.known[token]
 
+    def word_weight(self, word: str) -> float:
+        state = self.start
+        for char in word:
+            state = self.step(state, char)
+            if not state:
+                break
+        ends = {node: edits for node, edits, swap in state if not swap and edits <= self.ends.get(node, -1)} if word else {}
+        if 0 in ends.values():
+            return 1.0
+        return 0.0 if not ends or word in self.harmless else FAINT if self.insults.isdisjoint(ends) else NEAR
+
     def read(self, text: str) -> list[float]:
-        """What a text says about itself: whether terms are used, how much, how densely, and how often quoted."""
+        """What a text says about itself: whether terms are used, how much and how densely; then the same of faint ones.
+
+        Quoted and misspelled terms count less.
+        """
         tokens = text.lower().split()
         weigh = {t: w for t in set(tokens) if (w := self.weight(t))}
-        used = quoted = 0.0
+        clear = faint = 0.0
         for i, token in enumerate(tokens) if weigh else ():
             if token in weigh:
-                if self.is_quoted(tokens, i):
-                    quoted += weigh[token]
+                use = QUOTED if self.is_quoted(tokens, i) else 1.0
+                if weigh[token] == FAINT:
+                    faint += use
                 else:
-                    used += weigh[token]
-        strength = used + QUOTED * quoted
-        return [1.0, min(strength, 1.0), float(np.log1p(strength)), 100 * strength / (len(tokens) + 100)]
+                    clear += use * weigh[token]
+        return [1.0, *(f for n in (clear, faint) for f in (min(n, 1.0), float(np.log1p(n)), 100 * n / (len(tokens) + 100)))]
 
     @staticmethod
     def is_quoted(tokens: list[str], at: int) -> bool:
         before, after = tokens[max(0, at - WINDOW) : at], tokens[at + 1 : at + 1 + WINDOW]
-        opened = any(t[0] in OPENING for t in [*before, tokens[at]])
+        opened = False
+        for token in before:
+            opened = (opened or token[0] in OPENING) and token.rstrip(".,;:!?")[-1:] not in CLOSING
+        opened = opened or tokens[at][0] in OPENING
         closed = any(t.rstrip(".,;:!?")[-1:] in CLOSING and t.rstrip(".,;:!?") for t in [tokens[at], *after])
         return opened and closed or any(EDGES.sub("", t) in REPORTING for t in before[-2:])
 
@@ -131,7 +150,7 @@ def learned_words(sample: DataFrame) -> tuple[list[str], set[str]]:
 
     A term is in at least three toxic texts, and at least 20 times as frequent in
     them as in clean ones. A word is harmless if its share of the clean texts is
-    greater than that of the toxic ones, with one more toxic text counted.
+    greater than that of the toxic ones.
     """
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"))).alias("word")
     counts = saved(sample.select("label", words).where("word <> ''").groupBy("word")
@@ -145,9 +164,9 @@ def learned_words(sample: DataFrame) -> tuple[list[str], set[str]]:
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(terms, set())
         for batch in batches:
-            yield batch.filter(pa.array([lexicon.weight(w) == NEAR for w in batch.column("word").to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([0 < lexicon.weight(w) < 1 for w in batch.column("word").to_pylist()], pa.bool_()))
 
-    clean_words = counts.where((F.col("all") - F.col("toxic")) / max(clean, 1) > (F.col("toxic") + 1) / max(toxic, 1)).select("word")
+    clean_words = counts.where((F.col("all") - F.col("toxic")) / max(clean, 1) > F.col("toxic") / max(toxic, 1)).select("word")
     return terms, {r.word for r in clean_words.mapInArrow(alike, "word string").collect()}
 
 
@@ -163,9 +182,10 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> tuple[list[str], set[s
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.list_(pa.float64()))], ["label", "use"])
 
     rows = sorted(sample.mapInArrow(read, "label int, use array<double>").collect())
-    # Two made-up rows say what holds without any label: no term is clean, a used term is toxic.
-    use = np.array([[1.0, 0, 0, 0], [1.0, 1, np.log(2), 1], *(r.use for r in rows)])
-    return terms, harmless, fit_logistic(use, np.array([0, 1, *(r.label for r in rows)]), ridge=0.1)
+    # Three made-up rows say what holds without any label: no term is clean, a used term is toxic, also a faint one.
+    one, none = [1, np.log(2), 1], [0, 0, 0]
+    use = np.array([[1.0, *none, *none], [1.0, *one, *none], [1.0, *none, *one], *(r.use for r in rows)])
+    return terms, harmless, fit_logistic(use, np.array([0, 1, 1, *(r.label for r in rows)]), ridge=0.1)
 
 
 def with_toxicity(docs: DataFrame, model: tuple[list[str], set[str], np.ndarray], name: str = "score") -> DataFrame:
@@ -180,7 +200,7 @@ def with_toxicity(docs: DataFrame, model: tuple[list[str], set[str], np.ndarray]
         lexicon = Lexicon(*model[:2])
         for batch in batches:
             rows = [lexicon.read(t or "") for t in batch.column("text").to_pylist()]
-            found = sigmoid(np.array(rows).reshape(-1, 4) @ model[2])
+            found = sigmoid(np.array(rows).reshape(-1, len(model[2])) @ model[2])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", name])
 
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {name} double")

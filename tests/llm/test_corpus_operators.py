@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tessera.llm import (components, decontamination, fingerprints, language, mixing, near_duplicates, quality, site_style,
+from tessera.llm import (components, decontamination, fingerprints, jobs, language, mixing, near_duplicates, quality, site_style,
                          token_counts, token_files, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, fingerprint string, part int"
@@ -144,7 +144,7 @@ def test_token_files_round_trip(spark, odd, odd_rows, empty, tmp_path):
 
 def test_encoder_forgets_words_without_harm():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoder, tokenizer = token_files.WordEncoder(open(path).read(), 2, most_words=50), Tokenizer.from_file(path)
+    encoder, tokenizer = token_files.WordEncoder(open(path).read(), 2, most_bytes=10_000), Tokenizer.from_file(path)
     for seed in (1, 2, 1, 3):
         text = prose(seed, 60) + " " + prose(1, 60)
         assert encoder.encode([text]) == [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4").tobytes()]
@@ -230,6 +230,22 @@ def test_toxicity_catches_misspellings_and_spares_quotations(spark, odd, empty):
     assert toxicity.with_toxicity(odd, model).count() == 11
 
 
+@pytest.mark.parametrize("text, weights, strength", [
+    ("you,idiot.You", [1.0], 1.0), ("st*pid", [0.8], 0.8), ('"one two" idiot "three four"', [1.0], 1.0), ('he wrote "an idiot" there', [1.0], 0.2)])
+def test_marks_and_quotations(text, weights, strength):
+    lexicon = toxicity.Lexicon(list(toxicity.INSULTS), set())
+    assert [w for t in text.split() if (w := lexicon.weight(t))] == weights
+    assert np.isclose(np.expm1(lexicon.read(text)[2]), strength)
+
+
+def test_toxicity_of_documents_held_out(spark, data_dir):
+    labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").dropna().collect()}
+    judged = [(labels[r.doc_id], r.predicted) for r in jobs.toxicity_scores(spark, f"{data_dir}/sf0.1").collect()
+              if r.held_out and r.doc_id in labels]
+    assert judged.count((1, 1)) >= 0.93 * sum(label for label, _ in judged)
+    assert judged.count((0, 1)) <= 5
+
+
 def test_lexicon_accepts_exactly_one_edit():
     lexicon, terms = toxicity.Lexicon(["moron", "scum"], set()), ["moron", "scum"]
     def edits(a, b):
