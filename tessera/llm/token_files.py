@@ -26,7 +26,7 @@ from tessera.llm.text_arrays import slices
 
 BLOCK = 128
 PAGE = 1 << 16  # ids in a page, unless one document has more
-WORD_BYTES = 100  # what a known word takes beside its letters and ids
+WORD_BYTES = 200  # what a known word takes beside its letters
 PERCENTILE = 0.9  # share of a block that its bit width must hold
 
 
@@ -93,6 +93,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
+        apart, together = (self.tokenizer.encode_batch(texts, add_special_tokens=False) for texts in (["some", "words"], ["some  words"]))
+        if [i for e in apart for i in e.ids] != together[0].ids:
+            raise ValueError("the tokenizer's tokens hold white space, so words cannot be encoded one by one")
         self.end, self.most_bytes = np.array([end_id], "<u4").tobytes(), most_bytes
         self.forget()
         self.letters = Letters()
@@ -110,27 +113,31 @@ class WordEncoder:
         self.size = 0  # bytes that the known words take, roughly
 
     def learn(self, words: set[str]) -> None:
-        parts, new = [], {}
+        known, letters, tokenize = self.known, self.letters, self.tokenizer.model.tokenize
+        other, parted = set(), []
         for word in words:
-            # Case is dropped too, but a special token's name must keep its own.
-            plain = word.lower() if word.isascii() and "<" not in word else word
-            core = plain.rstrip(".,!?;:")
-            parts.append((word, core, plain[len(core):]) if core and core[-1].isalnum() else (word, plain, ""))
-            new[parts[-1][1]] = new[parts[-1][2]] = None
-        new, model = [w for w in new if w not in self.known], self.tokenizer.model
-        other = []
-        for word in new:
-            # The model alone takes a quarter of the time, and needs no more for plain Latin letters.
-            if OTHER in (plain := word.translate(self.letters)):
-                other.append(word)
-            else:
-                self.known[word] = pack_ids([t.id for t in model.tokenize(plain)])
+            core = word.rstrip(".,!?;:")
+            if len(core) < len(word) and core[-1:].isalnum():
+                marks = word[len(core) :]
+                parted.append((word, core, marks))
+                if marks not in known:
+                    other.add(marks)
+                word = core
+            if word not in known:
+                # The model alone takes a quarter of the time, and needs no more for plain Latin letters.
+                plain = word.translate(letters)
+                if OTHER in plain:
+                    other.add(word)
+                else:
+                    if plain not in known:
+                        known[plain] = pack_ids([t.id for t in tokenize(plain)])
+                    known[word] = known[plain]
+        other = list(other)
         for word, encoding in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
-            self.known[word] = pack_ids(encoding.ids)
-        for word, core, marks in parts:
-            if word not in self.known:
-                self.known[word] = self.known[core] + self.known[marks]
-            self.size += 2 * (WORD_BYTES + len(word) + len(self.known[word]))
+            known[word] = pack_ids(encoding.ids)
+        for word, core, marks in parted:
+            known[word] = known[core] + known[marks]
+        self.size += sum(map(len, words)) + WORD_BYTES * len(words)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian 32-bit integers."""

@@ -150,6 +150,11 @@ def test_encoder_forgets_words_without_harm():
         assert encoder.encode([text]) == [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4").tobytes()]
 
 
+def test_encoder_refuses_tokens_with_white_space():
+    with pytest.raises(ValueError, match="white space"):
+        token_files.WordEncoder(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read(), 2)
+
+
 @pytest.mark.parametrize("ids", [[], [7], [5] * 300, list(range(1000)), [0, 2**32 - 1] * 70, [1] * 127 + [2**31]])
 def test_packed_blocks_give_ids_back(ids):
     ids = np.array(ids, np.uint32)
