@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +18,6 @@ from tessera.functions import sampling
 from tessera.operators import payloads as P
 from tessera.operators import snapshot as S
 
-# Up to the first number of drawn handles, the blob scan gets them as filters that
-# Parquet can skip pages by. Up to the second they are broadcast to the scan, and
-# larger samples use a shuffle join. The result is the same.
-MAX_FILTER_DRAWS = 1_000
-MAX_BROADCAST_DRAWS = 2_000_000
-
 
 def sample_tiles(tiles: DataFrame, fraction: float, seed: int | None = None,
                  key: str = "tile_id") -> DataFrame:
@@ -46,33 +39,31 @@ def sample_layer(listing: DataFrame, layer: str, version: int, fraction: float,
     return sample_tiles(snap, fraction, seed).select("tile_id", "data_handle", "draws")
 
 
-def _restrict_blobs(payloads: DataFrame, handles: DataFrame) -> DataFrame:
-    """Blob rows whose handle is in ``handles``, found in the way that suits their number."""
-    wanted = handles.select("data_handle").distinct()
-    n = wanted.count()
-    if n <= MAX_FILTER_DRAWS:
-        return P.lookup_blobs(payloads, [r.data_handle for r in wanted.dropna().sort("data_handle").collect()])
-    if n <= MAX_BROADCAST_DRAWS:
-        wanted = F.broadcast(wanted)
-    return payloads.join(wanted, "data_handle", "left_semi")
+def drawn_with_blobs(drawn: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``drawn``, and the blobs of its tiles. A small sample becomes a local table, so that the snapshot is built once."""
+    rows = drawn.limit(P.MAX_FILTER_HANDLES + 1).collect()
+    if len(rows) > P.MAX_FILTER_HANDLES:
+        return drawn, P.referenced_blobs(payloads, drawn)
+    handles = sorted({r.data_handle for r in rows if r.data_handle is not None})
+    return drawn.sparkSession.createDataFrame(rows, drawn.schema), P.lookup_blobs(payloads, handles)
 
 
 def drawn_tile_totals(drawn: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Add n_segments and tile_total to drawn tiles, reading only their blobs.
+    """Add payload_bytes, n_segments and tile_total to drawn tiles, reading only their blobs.
 
-    The drawn rows (about f * N of them) are kept once computed, so sizing
-    the broadcast, restricting the blob scan and joining the results do not
-    rebuild the snapshot three times; a lost executor recomputes its part.
     A drawn tile whose blob is missing or undecodable fails the job.
     """
-    drawn = drawn.persist(StorageLevel.MEMORY_AND_DISK)
-    blobs = _restrict_blobs(payloads, drawn)
-    return P.attach_summaries(drawn, blobs, fail=True)
+    drawn, blobs = drawn_with_blobs(drawn, payloads)
+    return P.join_summaries(drawn, P.blob_summaries(blobs))
+
 
+def _or_fail(holds: Column, message: str) -> Column:
+    """A filter that keeps all rows or fails the job, whichever columns are read."""
+    return F.when(holds, F.lit(True)).otherwise(F.raise_error(F.lit(message)))
 
-def _empty_checked(value: Column, n_draws: Column) -> Column:
-    return F.when(F.coalesce(n_draws, F.lit(0)) > 0, value).otherwise(
-        F.raise_error(F.lit("empty sample: no tile was drawn")))
+
+def _not_empty(n_draws: str) -> Column:
+    return _or_fail(F.coalesce(F.col(n_draws), F.lit(0)) > 0, "empty sample: no tile was drawn")
 
 
 def horvitz_thompson(totals: DataFrame, fraction: float) -> DataFrame:
@@ -87,9 +78,8 @@ def horvitz_thompson(totals: DataFrame, fraction: float) -> DataFrame:
         F.sum("draws").cast("bigint").alias("n_draws"),
         F.sum(F.col("draws") * F.col("tile_total")).alias("_sum"),
         F.sum(F.col("draws") * F.col("tile_total") * F.col("tile_total")).alias("_sum2"))
-    estimate = _empty_checked(F.col("_sum") / f, F.col("n_draws"))
     se = F.sqrt(F.col("_sum2")) / f
-    return agg.select("n_tiles", "n_draws", estimate.alias("estimate"), se.alias("se")).select(
+    return agg.where(_not_empty("n_draws")).select("n_tiles", "n_draws", (F.col("_sum") / f).alias("estimate"), se.alias("se")).select(
         "n_tiles", "n_draws", "estimate", "se",
         (F.col("estimate") - F.lit(1.96) * F.col("se")).alias("low"),
         (F.col("estimate") + F.lit(1.96) * F.col("se")).alias("high"))
@@ -113,19 +103,14 @@ def estimate_with_standard_error(listing: DataFrame, payloads: DataFrame, layer:
 def estimate_by_road_class(listing: DataFrame, payloads: DataFrame, layer: str, version: int,
                            fraction: float = 0.001, seed: int | None = None) -> DataFrame:
     """Per road class among drawn tiles: the estimated total length from one shared sample."""
-    drawn = sample_layer(listing, layer, version, fraction, seed)
-    blobs = _restrict_blobs(payloads, drawn)
-    decoded = P.decode_tiles(drawn, blobs, fields=("length", "road_class"), fail=True)
-    segs = decoded.select("draws", F.explode("segments").alias("s"))
+    drawn, blobs = drawn_with_blobs(sample_layer(listing, layer, version, fraction, seed), payloads)
     f = F.lit(float(fraction))
-    per_class = segs.groupBy(F.col("s.road_class").alias("road_class")).agg(
-        (F.sum(F.col("draws") * F.col("s.length")) / f).alias("estimate"))
+    per_class = P.join_class_lengths(drawn, P.blob_class_lengths(blobs)).groupBy("road_class").agg(
+        (F.sum(F.col("draws") * F.col("total_length")) / f).alias("estimate"))
     # The one-row draw count is evaluated even when no segment was drawn, so an
     # empty sample fails instead of returning no rows.
     check = drawn.agg(F.sum("draws").alias("_n_draws"))
-    joined = check.join(per_class, how="left")
-    keep = _empty_checked(F.col("road_class").isNotNull(), F.col("_n_draws"))
-    return joined.where(keep).select("road_class", "estimate")
+    return check.where(_not_empty("_n_draws")).join(per_class, how="left").where("road_class is not null").select("road_class", "estimate")
 
 
 def repeated_estimate_study(tile_totals: DataFrame, fraction: float = 0.001, runs: int = 200,
@@ -198,19 +183,16 @@ def model_assisted_estimate(listing: DataFrame, payloads: DataFrame, layer: str,
 
     Fits ``y = a + b x`` by least squares over the drawn tiles (weighted by
     draws), then adds the sampled residuals scaled by 1/f to the fitted total
-    over all tiles. Payload sizes come from the blob store without decoding;
-    only drawn blobs are decoded. One row: n_tiles, a, b, estimate.
+    over all tiles. Payload sizes come from the blob store without decoding (an
+    ingested store has them in a column of their own); only drawn blobs are decoded. One row: n_tiles, a, b, estimate.
     """
     fraction = sampling.check_fraction(fraction)
     seed = sampling.resolve_seed(seed)
     snap = S.layer_snapshot(listing, layer, version).select("tile_id", "data_handle")
-    sizes = payloads.select("data_handle", F.length("payload").cast("double").alias("x")) \
-        .groupBy("data_handle").agg(F.max("x").alias("x"))
-    all_tiles = snap.join(sizes, "data_handle", "left")
-    population = all_tiles.agg(F.count(F.lit(1)).alias("_n_all"), F.sum("x").alias("_sum_x_all"))
-    drawn = sample_tiles(snap, fraction, seed)
-    drawn_totals = drawn_tile_totals(drawn, payloads).join(sizes, "data_handle", "left")
-    k, x, y = F.col("draws"), F.col("x"), F.col("tile_total")
+    population = snap.join(P.blob_sizes(payloads), "data_handle", "left").agg(
+        F.count(F.lit(1)).alias("_n_all"), F.sum("payload_bytes").alias("_sum_x_all"))
+    drawn_totals = drawn_tile_totals(sample_tiles(snap, fraction, seed), payloads)
+    k, x, y = F.col("draws"), F.col("payload_bytes").cast("double"), F.col("tile_total")
     means = drawn_totals.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_tiles"),
         F.sum(k).alias("_k"), (F.sum(k * x) / F.sum(k)).alias("_mx"), (F.sum(k * y) / F.sum(k)).alias("_my"),
@@ -219,9 +201,8 @@ def model_assisted_estimate(listing: DataFrame, payloads: DataFrame, layer: str,
         F.sum(k * (x - F.col("_mx")) * (y - F.col("_my"))).alias("_sxy"),
         F.sum(k * (x - F.col("_mx")) * (x - F.col("_mx"))).alias("_sxx"))
     fit = S.attach_row(S.attach_row(means, centered), population)
-    b = F.when(F.col("_distinct_x") >= 2, F.col("_sxy") / F.col("_sxx")).otherwise(
-        F.raise_error(F.lit("model-assisted estimate needs two distinct payload sizes among drawn tiles")))
-    fitted = fit.select("n_tiles", "_k", "_mx", "_my", "_n_all", "_sum_x_all", b.alias("b"))
+    enough = _or_fail(F.col("_distinct_x") >= 2, "model-assisted estimate needs two distinct payload sizes among drawn tiles")
+    fitted = fit.where(enough).select("n_tiles", "_k", "_mx", "_my", "_n_all", "_sum_x_all", (F.col("_sxy") / F.col("_sxx")).alias("b"))
     a = F.col("_my") - F.col("b") * F.col("_mx")
     with_a = fitted.withColumn("a", a)
     # Drawn residuals: sum K (y - a - b x) = K * (my - a - b * mx), from the means.

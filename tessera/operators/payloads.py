@@ -1,14 +1,14 @@
 """Fetching and decoding tile payloads.
 
-Two plans are offered, chosen by what the caller needs:
+Whatever a job needs, :func:`referenced_blobs` first drops the blobs that its
+tiles do not refer to, in the task that scans them. Then one of two plans follows:
 
-* :func:`blob_summaries` decodes every stored blob where it is scanned (a
-  narrow ``mapInArrow``) and keeps only a few numbers per blob, so the payload
-  bytes are never shuffled; only the small summaries travel to the join with
-  the snapshot. This is the plan for exact totals over whole layers.
-* :func:`fetch_payloads` joins the live tiles to the blob store first and
-  decodes afterwards, so only live blobs are decoded; use it when the
-  segments themselves are needed.
+* :func:`blob_summaries` decodes each blob where it is scanned (a narrow
+  ``mapInArrow``) and keeps only a few numbers per blob, so the payload bytes
+  are never shuffled; only the small summaries travel to the join with the
+  snapshot. This is the plan for totals.
+* :func:`fetch_payloads` shuffles the tiles' own blobs to the tiles; use it when
+  the bytes or the segments themselves are needed.
 
 Blob rows may repeat as exact copies; both plans count a blob once.
 """
@@ -26,6 +26,13 @@ from tessera.functions import tile_codec
 
 ROAD_FIELDS = ("segment_id", "length", "road_class")
 
+# How blobs of given handles are found depends on the number of handles: up to the first,
+# the scan gets them as filters that Parquet can skip pages by; up to the second, they are
+# broadcast (about 60 MB); for more, a bitmap of their hashes is. The result is the same.
+MAX_FILTER_HANDLES = 1_000
+MAX_BROADCAST_HANDLES = 1_000_000
+MAX_BITMAP_BITS = 1 << 32  # 512 MB
+
 
 def _segment_type(fields: Sequence[str]) -> T.ArrayType:
     spark_types = {"segment_id": T.LongType(), "length": T.DoubleType(),
@@ -115,6 +122,37 @@ def blob_summaries(payloads: DataFrame) -> DataFrame:
                            F.when(F.col("_bad") == 1, F.lit("undecodable")).alias("decode_error"))
 
 
+def referenced_blobs(payloads: DataFrame, tiles: DataFrame) -> DataFrame:
+    """``payloads`` without the blobs that no row of ``tiles`` (data_handle, ...) refers to.
+
+    Payloads are not shuffled. With very many handles a few percent of other blobs stay.
+    """
+    handles = tiles.select("data_handle").where("data_handle is not null").distinct()
+    n = handles.count()
+    if n <= MAX_FILTER_HANDLES:
+        return lookup_blobs(payloads, [r.data_handle for r in handles.sort("data_handle").collect()])
+    if n <= MAX_BROADCAST_HANDLES:
+        return payloads.join(F.broadcast(handles), "data_handle", "left_semi")
+    return payloads.where("data_handle is not null").transform(_in_bitmap, handles, min(MAX_BITMAP_BITS, 1 << (16 * n).bit_length()))
+
+
+def _in_bitmap(payloads: DataFrame, handles: DataFrame, bits: int) -> DataFrame:
+    """Rows whose handle's hash is one of those of ``handles``; the bitmap of all hashes takes ``bits`` / 8 bytes."""
+    place = F.pmod(F.xxhash64("data_handle"), F.lit(bits))
+    bitmaps = handles.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bitmap"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = payloads.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bitmaps), "_bucket")
+    return marked.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*payloads.columns)
+
+
+def blob_sizes(payloads: DataFrame) -> DataFrame:
+    """One row per stored handle: payload_bytes and uploaded_at, without reading payloads where their size is stored."""
+    size = F.col("payload_bytes") if "payload_bytes" in payloads.columns else F.length("payload").cast("int")
+    return payloads.groupBy("data_handle").agg(F.max(size).alias("payload_bytes"), F.min("uploaded_at").alias("uploaded_at"))
+
+
 def lookup_blobs(payloads: DataFrame, handles: Sequence[str]) -> DataFrame:
     """The blob rows of a few ``handles``, without reading the others' bytes where the store allows it.
 
@@ -149,13 +187,8 @@ def without_faults(tiles: DataFrame, fault: Column) -> DataFrame:
 
     The check is a filter, so it runs whichever columns are read, also for a mere count.
     """
-    return tiles.where(fail_on_fault(F.lit(True), F.col("tile_id"), fault))
-
-
-def fail_on_fault(value: Column, tile_id: Column, fault: Column) -> Column:
-    """``value``, or a job failure naming the tile when its blob has a fault."""
-    return F.when(fault.isNull(), value).otherwise(
-        F.raise_error(F.concat(F.lit("tile "), tile_id, F.lit(": "), fault, F.lit(" payload"))))
+    return tiles.where(F.when(fault.isNull(), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("tile "), F.col("tile_id"), F.lit(": "), fault, F.lit(" payload")))))
 
 
 def attach_summaries(tiles: DataFrame, payloads: DataFrame, fail: bool = True) -> DataFrame:
@@ -164,8 +197,12 @@ def attach_summaries(tiles: DataFrame, payloads: DataFrame, fail: bool = True) -
     With ``fail`` a live tile whose blob is missing or undecodable fails the
     job; otherwise ``fault`` is set and its numbers are null.
     """
-    joined = tiles.join(blob_summaries(payloads).withColumn("_found", F.lit(True)),
-                        "data_handle", "left")
+    return join_summaries(tiles, blob_summaries(referenced_blobs(payloads, tiles)), fail)
+
+
+def join_summaries(tiles: DataFrame, summaries: DataFrame, fail: bool = True) -> DataFrame:
+    """As :func:`attach_summaries`, from summaries made before."""
+    joined = tiles.join(summaries.withColumn("_found", F.lit(True)), "data_handle", "left")
     fault = fault_of(F.col("_found").isNotNull(), F.col("decode_error"))
     if fail:
         return without_faults(joined, fault).select(*tiles.columns, "payload_bytes", "n_segments", "tile_total")
@@ -173,14 +210,30 @@ def attach_summaries(tiles: DataFrame, payloads: DataFrame, fail: bool = True) -
                          fault.alias("fault"))
 
 
+def attach_class_lengths(tiles: DataFrame, payloads: DataFrame) -> DataFrame:
+    """One row per row of ``tiles`` and road class in its blob, with road_class, n_segments and total_length.
+
+    A missing or undecodable blob fails the job. Empty tiles give no rows.
+    """
+    return join_class_lengths(tiles, blob_class_lengths(referenced_blobs(payloads, tiles)))
+
+
+def join_class_lengths(tiles: DataFrame, sums: DataFrame) -> DataFrame:
+    """As :func:`attach_class_lengths`, from sums made before."""
+    joined = tiles.join(sums.withColumn("_found", F.lit(True)), "data_handle", "left")
+    checked = without_faults(joined, fault_of(F.col("_found").isNotNull(), F.col("decode_error")))
+    # An outer explode keeps the rows of empty tiles until they were checked.
+    return checked.select(*tiles.columns, F.explode_outer("classes").alias("c")).where("c is not null").select(*tiles.columns, "c.*")
+
+
 def fetch_payloads(tiles: DataFrame, payloads: DataFrame, fail: bool = True) -> DataFrame:
     """Add ``payload`` and ``payload_bytes`` to ``tiles`` (tile_id, data_handle, ...).
 
-    Joins on the handle, then removes repeated blob rows within the join's own
-    partitioning (no second shuffle). A tile without a blob fails the job with
-    ``fail``; otherwise its payload is null.
+    Only blobs of ``tiles`` are shuffled. Repeated blob rows are removed within the
+    join's own partitioning. A tile without a blob fails the job with ``fail``;
+    otherwise its payload is null.
     """
-    blobs = payloads.select("data_handle", "payload")
+    blobs = referenced_blobs(payloads.select("data_handle", "payload"), tiles)
     joined = tiles.join(blobs, "data_handle", "left").dropDuplicates(["data_handle", "tile_id"])
     if fail:
         joined = without_faults(joined, fault_of(F.col("payload").isNotNull(), F.lit(None).cast("string")))
@@ -189,7 +242,7 @@ def fetch_payloads(tiles: DataFrame, payloads: DataFrame, fail: bool = True) ->
 
 def decode_tiles(tiles: DataFrame, payloads: DataFrame, fields: Sequence[str] = ROAD_FIELDS,
                  fail: bool = True) -> DataFrame:
-    """Add ``segments`` to live ``tiles`` by fetching and decoding only their blobs."""
+    """Add ``segments`` to live ``tiles``, whose blobs alone are fetched and decoded."""
     fetched = fetch_payloads(tiles, payloads, fail=False)
     return decode_column(fetched.drop("payload_bytes"), kind="segments", fields=fields, fail=fail)
 

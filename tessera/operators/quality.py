@@ -106,17 +106,10 @@ def listing_quality_report(listing: DataFrame, versions: DataFrame) -> DataFrame
                       _zero_if_null("reused_handles").alias("reused_handles"))
 
 
-def blob_sizes(payloads: DataFrame) -> DataFrame:
-    """One row per stored handle: payload_bytes and the earliest uploaded_at (no decoding)."""
-    return payloads.groupBy("data_handle").agg(
-        F.max(F.length("payload")).cast("int").alias("payload_bytes"),
-        F.min("uploaded_at").alias("uploaded_at"))
-
-
 def orphan_payloads(listing: DataFrame, payloads: DataFrame) -> DataFrame:
     """Stored blobs that no listing row of any layer or version references."""
     referenced = listing.where(F.col("data_handle").isNotNull()).select("data_handle")
-    return blob_sizes(payloads).join(referenced, "data_handle", "left_anti") \
+    return P.blob_sizes(payloads).join(referenced, "data_handle", "left_anti") \
         .select("data_handle", "payload_bytes", "uploaded_at")
 
 
@@ -132,7 +125,7 @@ def blob_retention_candidates(listing: DataFrame, payloads: DataFrame, keep_from
     live_until = F.coalesce(F.col("next_version") - 1, F.col("_max_version"))
     spans = S.attach_row(changes.where(~F.col("deleted") & F.col("data_handle").isNotNull()), latest) \
         .groupBy("data_handle").agg(F.max(F.least(live_until, F.col("_max_version"))).alias("last_version"))
-    sizes = blob_sizes(payloads)
+    sizes = P.blob_sizes(payloads)
     joined = sizes.join(spans, "data_handle", "left")
     needed = F.coalesce(F.col("last_version") >= F.lit(keep_from), F.lit(False))
     return joined.where(~needed).select("data_handle", F.col("last_version").cast("bigint"), "payload_bytes")
@@ -150,7 +143,7 @@ def storage_bytes_by_version(listing: DataFrame, payloads: DataFrame, layers: Da
     """
     roads = road_layers(layers)
     rows = S.distinct_changes(listing.join(F.broadcast(roads), "layer", "left_semi"))
-    sizes = blob_sizes(payloads).select("data_handle", "payload_bytes", F.lit(True).alias("_found"))
+    sizes = P.blob_sizes(payloads).select("data_handle", "payload_bytes", F.lit(True).alias("_found"))
     joined = rows.join(sizes, "data_handle", "left")
     written = joined.where(F.col("_found").isNotNull()).groupBy("layer", "version").agg(
         F.count_distinct("data_handle").alias("blobs_written"),

@@ -58,11 +58,7 @@ def tile_class_lengths(listing: DataFrame, payloads: DataFrame, layer: str, vers
     A missing or undecodable blob fails the job. Empty tiles give no rows.
     """
     snap = S.layer_snapshot(listing, layer, version).select("tile_id", "data_handle")
-    sums = P.blob_class_lengths(payloads).withColumn("_found", F.lit(True))
-    joined = snap.join(sums, "data_handle", "left")
-    checked = P.without_faults(joined, P.fault_of(F.col("_found").isNotNull(), F.col("decode_error")))
-    # An outer explode keeps the rows of empty tiles until they were checked.
-    return checked.select("tile_id", F.explode_outer("classes").alias("c")).where("c is not null").select("tile_id", "c.*")
+    return P.attach_class_lengths(snap, payloads).drop("data_handle")
 
 
 def length_by_road_class(listing: DataFrame, payloads: DataFrame, layer: str, version: int) -> DataFrame:
@@ -160,18 +156,12 @@ def generalized_vs_detailed_totals(listing: DataFrame, payloads: DataFrame, vers
     A detailed tile's area is its id divided by 4^level_gap (64 for levels 14
     and 11). Both layers' blobs are summarized in one pass over the store.
     """
-    summaries = P.blob_summaries(payloads).withColumn("_found", F.lit(True))
-
-    def totals(layer):
-        snap = S.layer_snapshot(listing, layer, version).select("tile_id", "data_handle")
-        joined = snap.join(summaries, "data_handle", "left")
-        fault = P.fault_of(F.col("_found").isNotNull(), F.col("decode_error"))
-        return joined.select("tile_id", P.fail_on_fault(F.col("tile_total"), F.col("tile_id"), fault)
-                             .alias("tile_total"))
-
+    tiles = [S.layer_snapshot(listing, layer, version).select("tile_id", "data_handle", F.lit(layer).alias("layer"))
+             for layer in (detailed, generalized)]
+    totals = P.attach_summaries(tiles[0].union(tiles[1]), payloads)
     area = F.floor(F.col("tile_id").try_cast("long") / F.lit(4 ** level_gap)).cast("long").cast("string")
-    det = totals(detailed).groupBy(area.alias("area_id")).agg(F.sum("tile_total").alias("detailed_total"))
-    gen = totals(generalized).select(F.col("tile_id").alias("area_id"),
+    det = totals.where(F.col("layer") == detailed).groupBy(area.alias("area_id")).agg(F.sum("tile_total").alias("detailed_total"))
+    gen = totals.where(F.col("layer") == generalized).select(F.col("tile_id").alias("area_id"),
                                      F.col("tile_total").alias("generalized_total"))
     both = det.join(gen, "area_id", "full")
     d = F.coalesce(F.col("detailed_total"), F.lit(0.0))
@@ -194,16 +184,14 @@ def totals_at_versions(listing: DataFrame, payloads: DataFrame, versions: DataFr
     is missing or undecodable), n_segments and total (both over good tiles).
     """
     changes = S.distinct_changes(listing.where(F.col("layer") == F.lit(layer)))
-    summaries = P.blob_summaries(payloads).withColumn("_found", F.lit(True))
-    joined = changes.join(summaries, "data_handle", "left")
-    fault = P.fault_of(F.col("_found").isNotNull(), F.col("decode_error"))
+    joined = P.attach_summaries(changes, payloads, fail=False)
     live = ~F.col("deleted")
-    good = live & fault.isNull()
+    good = live & F.col("fault").isNull()
     state = joined.select(
         "tile_id", "version",
         live.cast("long").alias("s_tiles"),
         (good & (F.col("n_segments") == 0)).cast("long").alias("s_empty"),
-        (live & fault.isNotNull()).cast("long").alias("s_bad"),
+        (live & F.col("fault").isNotNull()).cast("long").alias("s_bad"),
         F.when(good, F.col("n_segments")).otherwise(0).cast("long").alias("s_segments"),
         F.when(good, F.col("tile_total")).otherwise(0.0).alias("s_total"))
     w = Window.partitionBy("tile_id").orderBy("version")
@@ -251,14 +239,8 @@ def tile_length_delta(listing: DataFrame, payloads: DataFrame, layer: str, versi
         F.struct(F.lit("a").alias("side"), F.col("handle_a").alias("data_handle")),
         F.struct(F.lit("b").alias("side"), F.col("handle_b").alias("data_handle")))).alias("x")) \
         .select("tile_id", "change", "x.side", "x.data_handle").where(F.col("data_handle").isNotNull())
-    needed = sides.select("data_handle").distinct()
-    summaries = P.blob_summaries(payloads.join(needed, "data_handle", "left_semi")) \
-        .withColumn("_found", F.lit(True))
-    joined = sides.join(summaries, "data_handle", "left")
-    fault = P.fault_of(F.col("_found").isNotNull(), F.col("decode_error"))
-    total = P.fail_on_fault(F.col("tile_total"), F.col("tile_id"), fault)
-    per_tile = joined.groupBy("tile_id", "change").agg(
-        F.max(F.when(F.col("side") == "a", total)).alias("total_a"),
-        F.max(F.when(F.col("side") == "b", total)).alias("total_b"))
+    per_tile = P.attach_summaries(sides, payloads).groupBy("tile_id", "change").agg(
+        F.max(F.when(F.col("side") == "a", F.col("tile_total"))).alias("total_a"),
+        F.max(F.when(F.col("side") == "b", F.col("tile_total"))).alias("total_b"))
     delta = F.coalesce(F.col("total_b"), F.lit(0.0)) - F.coalesce(F.col("total_a"), F.lit(0.0))
     return per_tile.select("tile_id", "change", "total_a", "total_b", delta.alias("delta"))

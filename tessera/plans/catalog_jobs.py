@@ -3,7 +3,8 @@
 Each function takes a session and the folder holding ``tile_listing``,
 ``tile_payloads``, ``map_layers`` and ``catalog_versions`` (one Parquet file or
 folder each), plus the job's parameters with their usual defaults, and
-returns a lazy DataFrame. Jobs that write (publishing, ingestion, durable
+returns a lazy DataFrame. Estimates look the drawn tiles' blobs up in the ingested
+blob table, which is brought up to date first. Jobs that write (publishing, ingestion, durable
 progress) place their output below the session's checkpoint folder unless a
 location is given.
 """
@@ -19,6 +20,7 @@ from tessera.operators import quality as Q
 from tessera.operators import segments as G
 from tessera.operators import snapshot as S
 from tessera.operators import totals as TT
+from tessera.plans import blob_table
 from tessera.sources.catalog import Catalog
 
 ROAD_LAYER = "road-topology"
@@ -95,7 +97,7 @@ def estimate_layer_total(spark: SparkSession, root: str, layer: str = ROAD_LAYER
                          seed: int | None = SEED) -> DataFrame:
     """Sampled estimate of a layer total, reading only the drawn tiles' payloads."""
     c = Catalog(spark, root)
-    return E.estimate_layer_total(c.listing(), c.payloads(), layer, version, fraction, seed)
+    return E.estimate_layer_total(c.listing(), blob_table.current_blob_table(spark, root), layer, version, fraction, seed)
 
 
 def estimate_with_standard_error(spark: SparkSession, root: str, layer: str = ROAD_LAYER,
@@ -103,7 +105,7 @@ def estimate_with_standard_error(spark: SparkSession, root: str, layer: str = RO
                                  seed: int | None = SEED) -> DataFrame:
     """Sampled estimate with its standard error and a 95% interval."""
     c = Catalog(spark, root)
-    return E.estimate_with_standard_error(c.listing(), c.payloads(), layer, version, fraction, seed)
+    return E.estimate_with_standard_error(c.listing(), blob_table.current_blob_table(spark, root), layer, version, fraction, seed)
 
 
 def estimate_by_road_class(spark: SparkSession, root: str, layer: str = ROAD_LAYER,
@@ -111,7 +113,7 @@ def estimate_by_road_class(spark: SparkSession, root: str, layer: str = ROAD_LAY
                            seed: int | None = SEED) -> DataFrame:
     """Sampled estimate of road length per road class from one shared sample."""
     c = Catalog(spark, root)
-    return E.estimate_by_road_class(c.listing(), c.payloads(), layer, version, fraction, seed)
+    return E.estimate_by_road_class(c.listing(), blob_table.current_blob_table(spark, root), layer, version, fraction, seed)
 
 
 def repeated_estimate_study(spark: SparkSession, root: str, layer: str = ROAD_LAYER,
@@ -128,7 +130,7 @@ def adaptive_fraction_estimate(spark: SparkSession, root: str, layer: str = ROAD
                                target: float = 0.02, seed: int | None = SEED) -> DataFrame:
     """Estimate with a fraction doubled round by round until the relative error meets a target."""
     c = Catalog(spark, root)
-    return E.adaptive_fraction_estimate(c.listing(), c.payloads(), layer, version,
+    return E.adaptive_fraction_estimate(c.listing(), blob_table.current_blob_table(spark, root), layer, version,
                                         initial_fraction, target, seed)
 
 
@@ -137,7 +139,7 @@ def model_assisted_estimate(spark: SparkSession, root: str, layer: str = ROAD_LA
                             seed: int | None = SEED) -> DataFrame:
     """Regression estimate of a layer total from a sample plus payload sizes of all tiles."""
     c = Catalog(spark, root)
-    return E.model_assisted_estimate(c.listing(), c.payloads(), layer, version, fraction, seed)
+    return E.model_assisted_estimate(c.listing(), blob_table.current_blob_table(spark, root), layer, version, fraction, seed)
 
 
 def length_by_road_class(spark: SparkSession, root: str, layer: str = ROAD_LAYER,

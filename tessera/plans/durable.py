@@ -81,41 +81,36 @@ def resumable_exact_total(spark: SparkSession, root: str, layer: str, version: i
 
 
 def _tile_totals_path(state_root: str, layer: str, version: int) -> str:
-    return f"{state_root.rstrip('/')}/tile_state/layer={layer}/version={version}"
+    return f"{state_root.rstrip('/')}/tile_totals/layer={layer}/version={version}"
 
 
 def incremental_layer_total(spark: SparkSession, root: str, layer: str, version: int,
                             state_root: str | None = None) -> DataFrame:
     """Exact total at ``version`` from stored per-tile totals of ``version - 1``.
 
-    Only tiles with a change row at ``version`` are read and decoded: a new
-    payload replaces the tile's total, a deletion removes it. The new per-tile
-    totals are stored for the next run. Without stored totals of the previous
-    version, a full run at that version creates them first. A tile whose blob
-    is missing or undecodable is stored with its fault; it fails the job only
-    while it is live, so a rewrite or deletion at ``version`` mends it.
+    A tile whose current blob is the stored one keeps its numbers. All others are
+    read and decoded: those changed at ``version``, and those for which a late row
+    of an older version has arrived since. The new per-tile totals are stored for
+    the next run. Without stored totals of the previous version, a full run at that
+    version creates them first. A tile whose blob is missing or undecodable is
+    stored with its fault and read again; it fails the job only while it is live.
     """
     if version < 1:
         raise ValueError("incremental totals need a version >= 1")
     state_root = state_root or session.work_path(spark, "incremental")
     c = Catalog(spark, root)
     listing, payloads = c.listing(), c.payloads()
+    columns = ["tile_id", "data_handle", "n_segments", "tile_total", "fault"]
     previous_path = _tile_totals_path(state_root, layer, version - 1)
     if not session.path_exists(spark, f"{previous_path}/_SUCCESS"):
-        full = TT.tile_length_totals(listing, payloads, layer, version - 1, fail=False).select(
-            "tile_id", "n_segments", "tile_total", "fault")
-        full.write.mode("overwrite").parquet(previous_path)
-    previous = spark.read.parquet(previous_path)
-    changes = listing.where((F.col("layer") == F.lit(layer)) & (F.col("version") == F.lit(version))) \
-        .select("tile_id", "data_handle", "deleted").distinct()
-    rewritten = changes.where(~F.col("deleted")).select("tile_id", "data_handle")
-    needed = rewritten.select("data_handle")
-    fresh = P.attach_summaries(rewritten, payloads.join(needed, "data_handle", "left_semi"), fail=False) \
-        .select("tile_id", "n_segments", "tile_total", "fault")
-    kept = previous.join(changes.select("tile_id"), "tile_id", "left_anti")
-    current = kept.unionByName(fresh)
+        TT.tile_length_totals(listing, payloads, layer, version - 1, fail=False).select(*columns) \
+            .write.mode("overwrite").parquet(previous_path)
+    previous = spark.read.parquet(previous_path).where("fault is null")
+    live = S.layer_snapshot(listing, layer, version).select("tile_id", "data_handle")
+    kept = live.join(previous, ["tile_id", "data_handle"])
+    fresh = P.attach_summaries(live.join(previous, ["tile_id", "data_handle"], "left_anti"), payloads, fail=False)
     current_path = _tile_totals_path(state_root, layer, version)
-    current.write.mode("overwrite").parquet(current_path)
+    kept.select(*columns).union(fresh.select(*columns)).write.mode("overwrite").parquet(current_path)
     stored = P.without_faults(spark.read.parquet(current_path), F.col("fault"))
     return TT.layer_total(stored).select(F.lit(version).cast("bigint").alias("version"), "*")
 

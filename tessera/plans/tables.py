@@ -18,6 +18,9 @@ from tessera.operators.quality import road_layers
 
 LISTING_KEY = ["layer", "tile_id", "version"]
 
+BLOB = "data_handle string, payload binary, payload_bytes int, uploaded_at timestamp, digest string"
+HELD = "data_handle string, payload binary, uploaded_at timestamp, reason string"
+
 # Pages of few rows in every column, since those of the handle column decide what
 # a lookup skips, and no dictionary, since handles and payloads all differ.
 SMALL_PAGES = {"parquet.page.row.count.limit": "32", "parquet.enable.dictionary": "false"}
@@ -100,11 +103,9 @@ def ingest_tile_payloads(spark: SparkSession, payloads: DataFrame, table_path: s
     digests are shuffled for the check. The table is range-partitioned and
     sorted by handle in small pages, so a lookup of a few handles skips most pages.
     """
-    blob = "data_handle string, payload binary, payload_bytes int, uploaded_at timestamp, digest string"
-    held = "data_handle string, payload binary, uploaded_at timestamp, reason string"
     empty = lambda schema: spark.createDataFrame([], schema)
-    stored = _read_or_none(spark, table_path, blob) or empty(blob)
-    known = (_read_or_none(spark, quarantine_path, held) or empty(held)).select("data_handle").distinct()
+    stored = _read_or_none(spark, table_path, BLOB) or empty(BLOB)
+    known = (_read_or_none(spark, quarantine_path, HELD) or empty(HELD)).select("data_handle").distinct()
     digested = payloads.select("data_handle", "payload", "uploaded_at",
                                F.sha2("payload", 256).alias("_digest"))
     digests = digested.select("data_handle", "_digest", "uploaded_at")
@@ -125,9 +126,14 @@ def ingest_tile_payloads(spark: SparkSession, payloads: DataFrame, table_path: s
                 F.col("_first_upload").alias("uploaded_at"), F.col("_digest").alias("digest"))
     ordered = blobs.repartitionByRange(partitions, "data_handle") if partitions else blobs.repartitionByRange("data_handle")
     _append_new(spark, ordered.sortWithinPartitions("data_handle"), table_path, ["data_handle"], options=SMALL_PAGES)
-    held_back = spark.read.schema(held).parquet(quarantine_path).select("data_handle").distinct()
-    return spark.read.schema(blob).parquet(table_path).join(held_back, "data_handle", "left_anti") \
-        .select("data_handle", "payload", "payload_bytes", "uploaded_at")
+    return ingested_payloads(spark, table_path, quarantine_path)
+
+
+def ingested_payloads(spark: SparkSession, table_path: str, quarantine_path: str, options: dict[str, str] | None = None) -> DataFrame:
+    """The table that :func:`ingest_tile_payloads` maintains, without the handles held back in the quarantine."""
+    table = spark.read.options(**(options or {})).schema(BLOB).parquet(table_path).select("data_handle", "payload", "payload_bytes", "uploaded_at")
+    held_back = spark.read.schema(HELD).parquet(quarantine_path).select("data_handle").distinct()
+    return table if held_back.isEmpty() else table.join(held_back, "data_handle", "left_anti")
 
 
 def decode_segments_table(spark: SparkSession, listing: DataFrame, payloads: DataFrame, layers: DataFrame,
@@ -251,6 +257,7 @@ def compact_catalog_history(spark: SparkSession, listing: DataFrame, payloads: D
         .select("layer", "tile_id", F.col("kept").alias("version"), "s.data_handle", "s.deleted", "s.checksum")
     kept.write.parquet(f"{out}/tile_listing.parquet")
     written = spark.read.schema(kept.schema).parquet(f"{out}/tile_listing.parquet")
-    payloads.join(written.select("data_handle"), "data_handle", "left_semi").dropDuplicates(["data_handle"]) \
+    # A semi join drops the few other blobs that a search for very many handles may leave.
+    P.referenced_blobs(payloads, written).join(written.select("data_handle"), "data_handle", "left_semi").dropDuplicates(["data_handle"]) \
         .write.parquet(f"{out}/tile_payloads.parquet")
     return written

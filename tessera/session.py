@@ -89,3 +89,23 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, overwriting any earlier one."""
     hpath, fs = _hadoop_path(spark, path)
     fs.create(hpath, True).close()
+
+
+def stored_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, bytes, time of last change) of each data file in ``path``, in order of path."""
+    hpath, fs = _hadoop_path(spark, path)
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def bytes_read(spark: SparkSession, group: str) -> int:
+    """Bytes that the tasks of a finished job group read from storage, as Spark counted them."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    jobs = [context.statusTracker().getJobInfo(job).get() for job in context.statusTracker().getJobIdsForGroup(group)]
+    stages = {stage for job in jobs for stage in job.stageIds()}
+    return sum(context.statusStore().lastStageAttempt(stage).inputBytes() for stage in stages)

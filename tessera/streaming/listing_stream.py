@@ -126,8 +126,7 @@ def stream_layer_totals(spark: SparkSession, source: str, payloads: DataFrame, l
         updates = _landed(updates, table_root, batch_id).join(stored, "tile_id", "left") \
             .where(F.col("stored").isNull() | (F.col("version") > F.col("stored"))).drop("stored")
         live = updates.where(~F.col("deleted")).select("tile_id", "data_handle")
-        needed = live.select("data_handle")
-        summaries = P.attach_summaries(live, payloads.join(needed, "data_handle", "left_semi"), fail=False)
+        summaries = P.attach_summaries(live, payloads, fail=False)
         fresh = updates.join(summaries.select("tile_id", "n_segments", "tile_total", "fault"), "tile_id", "left") \
             .select("tile_id", "version", "deleted", "data_handle",
                     (~F.col("deleted") & F.col("fault").isNotNull()).alias("bad"),

@@ -16,6 +16,19 @@ def test_lookup_finds_the_wanted_blobs_only(spark, tmp_path, wanted):
     assert found == {h: p for h, p in BLOBS if h in wanted}
 
 
+@pytest.mark.parametrize("filters, broadcasts", [(1000, 1000), (0, 1000), (0, 0)])
+def test_only_referenced_blobs_remain(spark, monkeypatch, filters, broadcasts):
+    """Each way to find them, with a bitmap large enough that no other blob stays by chance."""
+    monkeypatch.setattr(P, "MAX_FILTER_HANDLES", filters)
+    monkeypatch.setattr(P, "MAX_BROADCAST_HANDLES", broadcasts)
+    blobs = payloads(spark, [(f"h{i}", b"x") for i in range(3000)] + [("h7", b"x"), (None, b"x")])
+    tiles = spark.createDataFrame([(f"h{i}",) for i in (*range(0, 3000, 7), 7, 9999)] + [(None,)], "data_handle string")
+    found = [r.data_handle for r in P.referenced_blobs(blobs, tiles).collect()]
+    wanted = {f"h{i}" for i in range(0, 3000, 7)}
+    assert wanted <= set(found) and found.count("h7") == 2
+    assert len(set(found) - wanted) <= (400 if broadcasts == 0 else 0)
+
+
 def test_lookup_reaches_the_scan_as_equalities(spark, tmp_path, capsys):
     payloads(spark, BLOBS).write.parquet(str(tmp_path / "blobs"))
     P.lookup_blobs(spark.read.parquet(str(tmp_path / "blobs")), [f"h{i}" for i in range(12)]).explain("formatted")
