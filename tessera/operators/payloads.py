@@ -234,7 +234,7 @@ def fetch_payloads(tiles: DataFrame, payloads: DataFrame, fail: bool = True) ->
     otherwise its payload is null.
     """
     blobs = referenced_blobs(payloads.select("data_handle", "payload"), tiles)
-    joined = tiles.join(blobs, "data_handle", "left").dropDuplicates(["data_handle", "tile_id"])
+    joined = tiles.join(blobs, "data_handle", "left").dropDuplicates(tiles.columns)
     if fail:
         joined = without_faults(joined, fault_of(F.col("payload").isNotNull(), F.lit(None).cast("string")))
     return joined.select(*tiles.columns, "payload", F.length("payload").cast("int").alias("payload_bytes"))

@@ -33,7 +33,7 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
     return reader.parquet(path)
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
+def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
                 partition_by: list[str] | None = None, options: dict[str, str] | None = None) -> None:
     """Append rows whose key is not yet stored at ``path`` (idempotent append)."""
     existing = _read_or_none(spark, path)
@@ -85,8 +85,8 @@ def ingest_tile_listing(spark: SparkSession, raw_path: str, layers: DataFrame, v
     try:
         clean = checked.where(F.col("reason").isNull()).drop("reason")
         bad = checked.where(F.col("reason").isNotNull())
-        _append_new(spark, clean, table_path, LISTING_KEY, partition_by=["layer"])
-        _append_new(spark, bad, quarantine_path, LISTING_KEY + ["reason"])
+        append_new(spark, clean, table_path, LISTING_KEY, partition_by=["layer"])
+        append_new(spark, bad, quarantine_path, LISTING_KEY + ["reason"])
     finally:
         checked.unpersist()
     return spark.read.schema(schemas.LISTING).parquet(table_path).select(*raw.columns)
@@ -117,7 +117,7 @@ def ingest_tile_payloads(spark: SparkSession, payloads: DataFrame, table_path: s
     every = digested.select("data_handle", "payload", "uploaded_at").union(stored.select("data_handle", "payload", "uploaded_at"))
     quarantined = every.join(conflicts, "data_handle", "left_semi").select(
         "data_handle", "payload", "uploaded_at", F.lit("conflicting_payloads").alias("reason")).distinct()
-    _append_new(spark, quarantined, quarantine_path, ["data_handle", "payload", "uploaded_at"])
+    append_new(spark, quarantined, quarantine_path, ["data_handle", "payload", "uploaded_at"])
     blobs = digested.join(per_handle.where(F.col("_variants") == 1), "data_handle") \
         .join(known, "data_handle", "left_anti") \
         .where(F.col("uploaded_at") == F.col("_first_upload")) \
@@ -125,7 +125,7 @@ def ingest_tile_payloads(spark: SparkSession, payloads: DataFrame, table_path: s
         .select("data_handle", "payload", F.length("payload").cast("int").alias("payload_bytes"),
                 F.col("_first_upload").alias("uploaded_at"), F.col("_digest").alias("digest"))
     ordered = blobs.repartitionByRange(partitions, "data_handle") if partitions else blobs.repartitionByRange("data_handle")
-    _append_new(spark, ordered.sortWithinPartitions("data_handle"), table_path, ["data_handle"], options=SMALL_PAGES)
+    append_new(spark, ordered.sortWithinPartitions("data_handle"), table_path, ["data_handle"], options=SMALL_PAGES)
     return ingested_payloads(spark, table_path, quarantine_path)
 
 

@@ -32,7 +32,7 @@ def read_listing_stream(spark: SparkSession, source: str, files_per_batch: int =
         .parquet(source)
 
 
-def _committed_batches(spark: SparkSession, root: str) -> list[int]:
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -48,20 +48,20 @@ def _committed_batches(spark: SparkSession, root: str) -> list[int]:
 
 def latest_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The newest committed ``batch=<id>`` folder under ``root`` (empty when none)."""
-    ids = _committed_batches(spark, root)
+    ids = committed_batches(spark, root)
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/batch={ids[-1]}")
 
 
 def _table_before(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
-    ids = [i for i in _committed_batches(spark, root) if i < batch_id]
+    ids = [i for i in committed_batches(spark, root) if i < batch_id]
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/batch={ids[-1]}")
 
 
-def _run(query_writer, checkpoint: str, available_now: bool = True):
+def run_available(query_writer, checkpoint: str, available_now: bool = True):
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
@@ -101,7 +101,7 @@ def stream_layer_snapshot(spark: SparkSession, source: str, layer: str, table_ro
         merged.write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
 
     updates = kept_rows(read_listing_stream(spark, source, files_per_batch), layer)
-    _run(updates.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    run_available(updates.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     table = latest_table(spark, table_root, SNAPSHOT_STATE)
     return table.where(~F.col("deleted")).select("tile_id", "version", "data_handle")
 
@@ -135,7 +135,7 @@ def stream_layer_totals(spark: SparkSession, source: str, payloads: DataFrame, l
         merged.write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
 
     updates = kept_rows(read_listing_stream(spark, source, files_per_batch), layer)
-    _run(updates.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    run_available(updates.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     live = latest_table(spark, table_root, TOTALS_STATE).where(~F.col("deleted"))
     good = ~F.col("bad")
     return live.agg(
@@ -163,7 +163,7 @@ def stream_change_counts(spark: SparkSession, source: str, table_root: str, chec
     counts = stream.dropDuplicates(["layer", "tile_id", "version"]).groupBy("layer", "version").agg(
         F.count(F.lit(1)).alias("changes"), F.count(F.when(F.col("deleted"), True)).alias("deletions"),
         F.max("received_at").alias("last_received_at"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
     return latest_table(spark, table_root, COUNTS_STATE)
 
 
@@ -186,7 +186,7 @@ def stream_late_row_alerts(spark: SparkSession, source: str, versions: DataFrame
     hours = (F.unix_micros("received_at") - F.unix_micros("committed_at")) / F.lit(3_600_000_000.0)
     alerts = late.select("layer", "tile_id", "version", "received_at", hours.alias("lateness_hours")) \
         .dropDuplicates(["layer", "tile_id", "version"])
-    _run(alerts.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
+    run_available(alerts.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
     return spark.read.schema("layer string, tile_id string, version bigint, received_at timestamp, "
                              "lateness_hours double").parquet(sink)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from tessera import schemas
 from tessera.functions import tile_codec
@@ -88,3 +89,46 @@ def expected_tile_totals(version):
         segs = cls.FromString(blobs[handle]).segment
         out[tile] = (len(segs), sum(s.length for s in segs))
     return out
+
+
+def random_catalog(seed, tiles=40, last_version=7, first_tile=4 ** 4):
+    """Made-up (listing rows, blobs) of layer "roads" whose tiles are rewritten, deleted and added back.
+
+    Rows repeat and arrive late; blobs repeat, are missing or cut short; rewrites keep
+    most segments, and some keep the total. Tile ids are those of level 4.
+    """
+    draw = random.Random(seed)
+    rows, blobs = [], []
+    for tile in draw.sample(range(first_tile, 2 * first_tile), tiles):
+        segments = [(i, draw.randint(0, 400) / 4, draw.randint(0, 3)) for i in range(draw.randint(0, 6))]
+        live = False
+        for version in sorted(draw.sample(range(last_version + 1), draw.randint(1, 5))):
+            late = draw.choice([0, 0, 0, 0, 40, 75])
+            if live and draw.random() < 0.25:
+                live = False
+                rows.append(("roads", str(tile), version, None, True, version * 28 + 1 + late))
+                continue
+            live, handle = True, f"{draw.getrandbits(64):016x}"
+            kind = draw.random()
+            if kind < 0.4:
+                segments = segments[1:] + [(draw.randint(10, 15), draw.randint(0, 400) / 4, 1)] * draw.randint(1, 2)
+            elif kind < 0.6:
+                segments = [(i, length * draw.choice([1, 1, 2]), road_class) for i, length, road_class in segments]
+            rows.append(("roads", str(tile), version, handle, False, version * 28 + 1 + late))
+            kind = draw.random()
+            if kind > 0.12:
+                blobs += [(handle, encode(segments) if kind > 0.2 or not segments else encode(segments)[:-1])] * draw.choice([1, 1, 2])
+    rows += draw.sample(rows, 5)
+    draw.shuffle(rows)
+    return rows, blobs
+
+
+def contents_of(blobs):
+    """{handle: its segments (segment_id, length, road_class)}, without blobs that cannot be decoded."""
+    found = {}
+    for handle, payload in blobs:
+        try:
+            found[handle] = [(s.segment_id, s.length, s.road_class) for s in tile_codec.road_tile_class().FromString(payload).segment]
+        except Exception:
+            continue
+    return found
