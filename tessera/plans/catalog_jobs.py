@@ -511,3 +511,11 @@ def compact_catalog_history(spark: SparkSession, root: str, oldest: int = VERSIO
     c = Catalog(spark, root)
     return tables.compact_catalog_history(spark, c.listing(), c.payloads(), oldest,
                                           out or session.work_path(spark, "compacted", unique=True))
+
+
+def reproducible_layer_total(spark: SparkSession, root: str, layer: str = ROAD_LAYER, version: int = VERSION) -> DataFrame:
+    """Exact total of a layer version that is the same to the last bit in every run."""
+    from tessera.operators import exact_sums
+
+    c = Catalog(spark, root)
+    return exact_sums.reproducible_layer_total(c.listing(), c.payloads(), layer, version)
