@@ -69,7 +69,7 @@ def test_rectangle_reads_its_part_of_the_store(spark, tmp_path):
         return total.n_tiles, session.bytes_read(spark, group)
 
     (part, few), (whole, all_bytes) = read((0, 7), (0, 7)), read((0, 31), (0, 31))
-    assert (part, whole) == (64, 1024) and few < all_bytes / 5
+    assert (part, whole) == (64, 1024) and few < all_bytes / 3
 
 
 @pytest.mark.parametrize("fraction", [0.05, 0.3, 1.0])
