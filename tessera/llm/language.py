@@ -28,18 +28,22 @@ class TrigramReader:
     """Reads texts as hashed trigrams of lower-case letters, with one gap between words."""
 
     def __init__(self) -> None:
-        self.letters = signs_of("LM")
+        self.letters, self.plain = signs_of("LM"), signs_of("L")
 
     def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """For each trigram that has a letter: the index of its text, and its bucket."""
+        """For each trigram that has a letter: the index of its text, and its bucket.
+
+        Marks belong to the letters before them, so a text of marks alone has no trigram.
+        """
         texts = [f" {t.lower()} " for t in texts]
         codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
         owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        letter = self.letters[codes]
+        letter = self.letters[codes] & (np.bincount(owner, self.plain[codes], len(texts)) > 0)[owner]
         keep = letter | np.append(letter[1:], False)  # of a gap, the last sign
         codes, owner = np.where(letter, codes, 32)[keep].astype(np.uint64), owner[keep]
-        codes = np.append(codes, [32, 32]).astype(np.uint64)
-        grams = codes[:-2] * np.uint64(0x9E3779B97F4A7C15) ^ codes[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F) ^ codes[2:] * np.uint64(0x165667B19E3779F9)
+        # Beyond its end a text has gaps, not the letters of the next one.
+        second, third = (np.where(np.append(owner[i:], [-1] * i)[: len(owner)] == owner, np.append(codes[i:], [32] * i)[: len(owner)], 32).astype(np.uint64) for i in (1, 2))
+        grams = codes * np.uint64(0x9E3779B97F4A7C15) ^ second * np.uint64(0xC2B2AE3D27D4EB4F) ^ third * np.uint64(0x165667B19E3779F9)
         return owner, ((grams * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(49)).astype(np.int64)
 
 

@@ -30,10 +30,20 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Tags that stand within a line of text; all others begin a new block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q",
           "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
+#: Tags whose end may be left out: those that a new one ends, and the tags beyond which it does not.
+IMPLIED_ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}),
+    "thead": ({"thead", "tbody", "tfoot"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"})}
+#: Tags that end an open paragraph, and those beyond which they do not.
+ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset",
+                  "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "menu",
+                  "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul"}
+PARAGRAPH_SCOPE = {"button", "caption", "object", "table", "td", "template", "th"}
 #: Whole names in class, id and role attributes of branches that are not main text.
 #: Longer names that contain such a word can mean anything; the style tree decides about them.
 PARTS = re.compile(
-    r"(?<!\S)(ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|gdpr|header|masthead|menu|modal|"
+    r"(?<!\S)(ads?([-_](slot|unit|box|banner|container|wrapper|\d+))?|advert\w*|banner|breadcrumbs?|comments?([-_][\w-]+)?|commentlist|consent|cookies?|disclaimer|disqus|footer|gdpr|header|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar|signup|"
     r"social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo)(?!\S)")
 TAIL = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")  # a tag that the end of a page cuts off
@@ -45,17 +55,25 @@ class Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]  # tag, path, whether its tag leaves it out, doubts
-        self.blocks: list[tuple[str, str, tuple[int, ...]]] = []
+        self.blocks: list[tuple[str, list[tuple[str, tuple[int, ...]]]]] = []  # path, and texts with their doubts
         self.doubts = 0  # branches so far whose names say that they are not main text
         self.wrappers: set[int] = set()  # those that hold an article or main element
         self.main_outside = False  # whether such an element is in none of them
-        self.text: list[str] = []
+        self.text: list[tuple[str, tuple[int, ...]]] = []
 
     def flush(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.blocks.append((self.open[-1][1], text, self.open[-1][3]))
-        self.text.clear()
+        if self.text:
+            self.blocks.append((self.open[-1][1], self.text))
+        self.text = []
+
+    def end_open(self, tags: set[str], scope: set[str]) -> None:
+        """End the innermost open node that has one of ``tags``, unless one of ``scope`` is nearer."""
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i][0] in tags:
+                del self.open[i:]
+            elif self.open[i][0] not in scope:
+                continue
+            return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower() if attrs else ""
@@ -63,10 +81,12 @@ class Page(HTMLParser):
             return
         if tag not in INLINE:
             self.flush()
+        if tag in ENDS_PARAGRAPH:
+            self.end_open({"p"}, PARAGRAPH_SCOPE)
         if tag in VOID:
             return
-        if tag == "p" and self.open[-1][0] == "p":
-            self.open.pop()
+        if tag in IMPLIED_ENDS:
+            self.end_open(*IMPLIED_ENDS[tag])
         _, path, out, doubts = self.open[-1]
         out = out or tag in ASIDE or tag == "header" and not any(t in MAIN for t, *_ in self.open)
         if tag in MAIN and not out:
@@ -87,7 +107,7 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
-            self.text.append(data)
+            self.text.append((data, self.open[-1][3]))
 
 
 def page_blocks(html: str | None) -> list[tuple[str, str]]:
@@ -100,7 +120,8 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
     page.close()
     page.flush()
     wrappers = set() if page.main_outside else page.wrappers
-    return [(path, text) for path, text, doubts in page.blocks if wrappers.issuperset(doubts)]
+    texts = [(path, "".join(text for text, doubts in parts if wrappers.issuperset(doubts))) for path, parts in page.blocks]
+    return [(path, " ".join(text.split())) for path, text in texts if text and not text.isspace()]
 
 
 def host(url: str | None) -> str:

@@ -289,6 +289,27 @@ def test_languages_are_told_apart_and_mixed(spark, empty, odd):
     assert {r.lang_pred for r in language.with_languages(odd, language.language_model(empty)).collect()} == {"und"}
 
 
+def test_a_text_is_read_alike_beside_any_other():
+    reader = language.TrigramReader()
+    texts = ["one", "", "two words", "\u0301\u0302", "e\u0301", "12", "Ünï"]
+    alone = [reader.read([t])[1].tolist() for t in texts]
+    for order in (texts, texts[::-1]):
+        owner, gram = reader.read(order)
+        assert [gram[owner == i].tolist() for i in range(len(order))] == [alone[texts.index(t)] for t in order]
+    assert [len(a) > 0 for a in alone] == [True, False, True, False, True, False, True]
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<ul><li class='share'>Share me<li>First point<ul><li>inner</ul><li>last</ul>", "First point inner last"),
+    ("<table><tr><td class='ad'>buy<td>cell<tr><th class='notice'>no<th>head</table>", "cell head"),
+    ("<p class='notice'>no<div>Text</div>", "Text"), ("<dl><dt class='share'>no<dd>yes</dl>", "yes"),
+    ("<p>Text <span class='ad'>buy</span> end</p>", "Text end"), ("<p>Text<a class='share'>no</a>", "Text"),
+    ("<article><p>Text</p></article><div id='comment-12'>no</div><ol class='comment-list'><li>no</ol>", "Text"),
+    ("<p>one<table><tr><td><p>two</table>three", "one two three")])
+def test_markup_without_end_tags_and_inline_adverts(html, text):
+    assert " ".join(t for _, t in site_style.page_blocks(html)) == text
+
+
 def test_names_of_wrappers_do_not_empty_a_page():
     def text(html):
         return " ".join(t for _, t in site_style.page_blocks(html))
