@@ -33,14 +33,9 @@ def duplicate_segments_within_tile(listing: DataFrame, payloads: DataFrame, laye
 def segments_in_several_tiles(listing: DataFrame, payloads: DataFrame, layer: str,
                               version: int) -> DataFrame:
     """Segment ids found in two or more live tiles, with the sorted list of those tiles."""
-    pairs = live_segments(listing, payloads, layer, version, fields=("segment_id",)) \
-        .select("segment_id", "tile_id").distinct()
-    counted = pairs.groupBy("segment_id").agg(F.count(F.lit(1)).cast("int").alias("n_tiles"))
-    shared = counted.where(F.col("n_tiles") >= 2)
-    # Only ids already known to be shared gather their tile lists.
-    lists = pairs.join(shared, "segment_id", "left_semi").groupBy("segment_id").agg(
-        F.sort_array(F.collect_list("tile_id")).alias("tile_ids"))
-    return shared.join(lists, "segment_id").select("segment_id", "n_tiles", "tile_ids")
+    tiles = live_segments(listing, payloads, layer, version, fields=("segment_id",)).groupBy("segment_id").agg(
+        F.sort_array(F.collect_set("tile_id")).alias("tile_ids"))
+    return tiles.where(F.size("tile_ids") >= 2).select("segment_id", F.size("tile_ids").alias("n_tiles"), "tile_ids")
 
 
 def segment_length_anomalies(listing: DataFrame, payloads: DataFrame, layer: str, version: int,

@@ -54,15 +54,11 @@ def version_as_of(versions: DataFrame, at) -> DataFrame:
 def snapshot_as_of_time(listing: DataFrame, versions: DataFrame, layer: str, at) -> DataFrame:
     """Live tiles of ``layer`` as of the latest version committed at or before ``at``.
 
-    The pinned version is found by a one-row aggregate and joined in, so the
-    plan stays one lazy query; an instant before the first commit gives no rows.
+    The version is looked up first, in the small table of versions, so that it
+    filters the scan of the listing. An instant before the first commit gives no rows.
     """
-    pinned = version_as_of(versions, at).withColumnRenamed("version", "pinned")
-    rows = listing.where(F.col("layer") == F.lit(layer)).join(
-        F.broadcast(pinned), F.col("version") <= F.col("pinned"))
-    latest = rows.groupBy("tile_id").agg(
-        F.max(F.struct("version", "deleted", "data_handle")).alias("s"))
-    return latest.where(~F.col("s.deleted")).select("tile_id", "s.version", "s.data_handle")
+    pinned = version_as_of(versions, at).first().version
+    return layer_snapshot(listing, layer, -1 if pinned is None else pinned)
 
 
 def classified_changes(listing: DataFrame, layers: list[str] | None = None) -> DataFrame:

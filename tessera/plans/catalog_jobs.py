@@ -454,7 +454,7 @@ def exact_layer_total_job(spark: SparkSession, root: str, layer: str = ROAD_LAYE
     from tessera.plans.jobs import exact_job
 
     config = JobConfig.from_dict({"input_catalogs": {"map": {"path": root, "version": version}},
-                                  "layer": layer})
+                                  "alias": "map", "layer": layer})
     return exact_job(spark, config)
 
 
@@ -466,7 +466,7 @@ def estimate_layer_total_job(spark: SparkSession, root: str, layer: str = ROAD_L
     from tessera.plans.jobs import estimate_job
 
     config = JobConfig.from_dict({"input_catalogs": {"map": {"path": root, "version": version}},
-                                  "layer": layer, "fraction": fraction, "seed": seed})
+                                  "alias": "map", "layer": layer, "fraction": fraction, "seed": seed})
     return estimate_job(spark, config)
 
 

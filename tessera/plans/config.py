@@ -33,9 +33,7 @@ class JobConfig:
             raise ValueError("configuration names no input catalog")
         alias = alias or doc.get("alias")
         if alias is None:
-            if len(inputs) != 1:
-                raise ValueError(f"choose one of the input catalogs {sorted(inputs)}")
-            alias = next(iter(inputs))
+            raise ValueError(f"configuration has no alias: choose one of the input catalogs {sorted(inputs)}")
         if alias not in inputs:
             raise ValueError(f"configuration has no input catalog {alias!r}")
         if doc.get("mode", cls.mode) not in ("exact", "estimate"):

@@ -50,7 +50,7 @@ def _chunks(items: list[str], size: int) -> list[list[str]]:
 
 
 def resumable_exact_total(spark: SparkSession, root: str, layer: str, version: int,
-                          state_root: str | None = None, files_per_unit: int = 8) -> DataFrame:
+                          state_root: str | None = None, files_per_unit: int | None = None) -> DataFrame:
     """Exact layer total from durable per-blob progress that survives stops and restarts.
 
     The blob store's files are processed in units; each unit's per-blob
@@ -64,7 +64,7 @@ def resumable_exact_total(spark: SparkSession, root: str, layer: str, version: i
     files = sorted(c.payloads().inputFiles())
     key = _run_key(job="exact", layer=layer, version=version, files=files, listing=c.path("tile_listing"))
     run_dir = f"{(state_root or session.work_path(spark, 'progress')).rstrip('/')}/{key}"
-    for i, unit in enumerate(_chunks(files, files_per_unit)):
+    for i, unit in enumerate(_chunks(files, files_per_unit or session.unit_size(len(files)))):
         out = f"{run_dir}/unit={i:06d}"
         if session.path_exists(spark, f"{out}/_SUCCESS"):
             continue

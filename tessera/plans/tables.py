@@ -115,7 +115,8 @@ def ingest_tile_payloads(spark: SparkSession, payloads: DataFrame, table_path: s
         F.count_distinct("_digest").alias("_variants"), F.min("uploaded_at").alias("_first_upload"))
     conflicts = per_handle.where(F.col("_variants") > 1).select("data_handle").union(known.join(new, "data_handle", "left_semi")).distinct()
     every = digested.select("data_handle", "payload", "uploaded_at").union(stored.select("data_handle", "payload", "uploaded_at"))
-    quarantined = every.join(conflicts, "data_handle", "left_semi").select(
+    # The few conflicts are looked for where payloads are scanned; the join drops what a search for very many may leave.
+    quarantined = P.referenced_blobs(every, conflicts).join(conflicts, "data_handle", "left_semi").select(
         "data_handle", "payload", "uploaded_at", F.lit("conflicting_payloads").alias("reason")).distinct()
     append_new(spark, quarantined, quarantine_path, ["data_handle", "payload", "uploaded_at"])
     blobs = digested.join(per_handle.where(F.col("_variants") == 1), "data_handle") \
@@ -138,7 +139,7 @@ def ingested_payloads(spark: SparkSession, table_path: str, quarantine_path: str
 
 def decode_segments_table(spark: SparkSession, listing: DataFrame, payloads: DataFrame, layers: DataFrame,
                           table_path: str, quarantine_path: str, work_path: str,
-                          files_per_unit: int = 8) -> DataFrame:
+                          files_per_unit: int | None = None) -> DataFrame:
     """Decode every referenced road blob once into a flat table partitioned by layer and version.
 
     Stage one decodes the blob store in units of input files, each unit
@@ -151,6 +152,7 @@ def decode_segments_table(spark: SparkSession, listing: DataFrame, payloads: Dat
         .join(F.broadcast(road_layers(layers)), "layer", "left_semi") \
         .select("layer", "tile_id", "version", "data_handle").distinct()
     files = sorted(payloads.inputFiles())
+    files_per_unit = files_per_unit or session.unit_size(len(files))
     for i in range(0, max(len(files), 1), files_per_unit):
         unit_path = f"{work_path.rstrip('/')}/unit={i // files_per_unit:06d}"
         if session.path_exists(spark, f"{unit_path}/_SUCCESS"):

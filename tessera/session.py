@@ -109,3 +109,8 @@ def bytes_read(spark: SparkSession, group: str) -> int:
     jobs = [context.statusTracker().getJobInfo(job).get() for job in context.statusTracker().getJobIdsForGroup(group)]
     stages = {stage for job in jobs for stage in job.stageIds()}
     return sum(context.statusStore().lastStageAttempt(stage).inputBytes() for stage in stages)
+
+
+def unit_size(files: int, units: int = 16) -> int:
+    """How many of ``files`` a resumable job handles at once: at least eight, and all of them in ``units`` steps, each for the whole cluster."""
+    return max(8, -(-files // units))

@@ -100,7 +100,7 @@ def test_configured_job_resolves_catalog_and_logs(spark, catalog_dir, caplog):
 
     caplog.set_level(logging.INFO)
     config = JobConfig.from_dict({"input_catalogs": {"map": {"path": catalog_dir, "version": 4}},
-                                  "layer": "roads"})
+                                  "alias": "map", "layer": "roads"})
     row = exact_job(spark, config).first()
     assert tuple(row) == tuple(exact(spark, catalog_dir, 4))
     assert any(f"{round(row.total)}m" in m for m in caplog.messages)

@@ -137,7 +137,7 @@ def test_conflicts_are_counted_among_valid_rows_only(spark):
 def test_submitted_job_publishes_to_its_output(spark, tmp_path):
     root, out = write_catalog(spark, str(tmp_path / "c")), str(tmp_path / "out")
     config = tmp_path / "job.json"
-    document = {"input_catalogs": {"map": {"path": root, "version": 4}}, "output_catalog": {"path": out}, "layer": "roads"}
+    document = {"input_catalogs": {"map": {"path": root, "version": 4}}, "output_catalog": {"path": out}, "alias": "map", "layer": "roads"}
     config.write_text(json.dumps(document, indent=1))
     total = sum(t for _, t in expected_tile_totals(4).values())
     row = submit.run(spark, str(config)).first()
