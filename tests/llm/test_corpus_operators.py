@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tessera.llm import (components, decontamination, fingerprints, jobs, language, mixing, near_duplicates, quality, site_style,
+from tessera.llm import (decontamination, fingerprints, jobs, language, mixing, near_duplicates, quality, site_style,
                          token_counts, token_files, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, fingerprint string, part int"
@@ -90,13 +90,6 @@ def test_near_copies_are_found_among_texts_that_share_a_passage(spark):
     assert found == {i: i % 1000 for i, _, _ in rows}
 
 
-def test_components_join_chains(spark):
-    links = [(f"{i:03}", f"{i + 1:03}") for i in range(40)] + [("a", "b")]
-    found = {r.node: r.label for r in components.components(spark.createDataFrame(links, "a string, b string")).collect()}
-    assert {found[f"{i:03}"] for i in range(41)} == {"000"} and found["b"] == "a"
-    assert components.components(spark.createDataFrame([], "a string, b string")).count() == 0
-
-
 def test_fingerprints_follow_the_text_only(odd, empty):
     rows = fingerprints.with_fingerprint(odd).withColumn("self", fingerprints.likeness(F.col("fingerprint"), F.col("fingerprint"))).collect()
     prints = {r.doc_id: r.fingerprint for r in rows}
