@@ -11,9 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tessera.llm.common import saved
 from tessera.llm.text_arrays import WordReader, slices
@@ -61,20 +61,34 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, StringType())]))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """The share of slots in which two fingerprints agree, from 0 to 1."""
-    slot = lambda x, i: F.substr(x, i * DIGITS + 1, F.lit(DIGITS))
-    same = F.filter(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda i: slot(a, i) == slot(b, i))
-    return F.size(same) / F.lit(float(SLOTS))
+def slots_of(fingerprints: pa.Array) -> np.ndarray:
+    """One row of slots for each fingerprint; a null counts as the empty set."""
+    digits = "".join(fingerprints.fill_null("f" * SLOTS * DIGITS).to_pylist())
+    return np.frombuffer(bytes.fromhex(digits), ">u2").reshape(-1, SLOTS)
+
+
+def with_likeness(prints: DataFrame, fingerprint: str, others: dict[str, str]) -> DataFrame:
+    """``prints`` with the share of slots in which two fingerprints agree, from 0 to 1.
+
+    ``others`` names each new column and the column whose fingerprint ``fingerprint`` is compared with.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = slots_of(batch.column(fingerprint))
+            found = [pa.array((own == slots_of(batch.column(other))).mean(axis=1)) for other in others.values()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, *others])
+
+    return prints.mapInArrow(run, StructType([*prints.schema.fields, *(StructField(name, DoubleType()) for name in others)]))
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Pairs (doc_id, like_id, similarity) of different texts that reach ``threshold``.
+    """Pairs (doc_id, like_id, similarity) of different texts that reach ``threshold``: enough to link groups, not all.
 
     ``docs`` has doc_id and text. Equal fingerprints form one class, for which its
     least doc_id stands, so copies are not expanded into pairs. Fingerprints that
     share a band of slots are joined to the band's least and greatest member, and
-    the Jaccard similarity of the shingle sets decides. Null ids and texts without
+    the Jaccard similarity of the shingle sets decides. So in a group of many near
+    copies each is paired with a few others only. Null ids and texts without
     words are left out; an empty table gives no pairs.
     """
     prints = with_fingerprint(docs.select("doc_id", "text").where("doc_id is not null"))
@@ -105,4 +119,4 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                 [batch.column("doc_id"), batch.column("like_id"), pa.array(found, pa.float64())],
                 ["doc_id", "like_id", "similarity"])
 
-    return both.mapInArrow(verify, "doc_id long, like_id long, similarity double").where(F.col("similarity") >= threshold)
+    return both.mapInArrow(verify, StructType([*both.select("doc_id", "like_id").schema, StructField("similarity", DoubleType())])).where(F.col("similarity") >= threshold)

@@ -138,14 +138,16 @@ def mix(docs: DataFrame) -> DataFrame:
     sizes = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     targets = source_targets(sizes)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    # Tables with a row for each source are saved, so that Spark knows their size and broadcasts them if they are small.
     shares = targets.withColumn("whole", F.floor(ratio + 1e-9)).withColumn("chance", F.greatest(ratio - F.col("whole"), F.lit(0.0)))
+    shares = saved(shares, "shares")
     units = sizes.groupBy("doc_id", "source", "size").agg(F.count("*").alias("rows"))
     still = saved(units.alias("u").join(shares.alias("s"), F.expr("u.source <=> s.source"))
                   .select("chance", (F.col("size") * F.col("rows")).cast("double").alias("weight"), "doc_id", "source_rank", "size", "rows"),
                   "chances")
     schema, settled = still.schema, []
     while not still.isEmpty():
-        parts = still.groupBy("source_rank").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
+        parts = saved(still.groupBy("source_rank").agg(F.ceil(F.count("*") / GROUP).alias("parts")), "parts")
         dealt = (still.join(parts, "source_rank")
                  .withColumn("part", F.pmod(F.xxhash64("doc_id", "size", F.lit(len(settled))), "parts"))
                  .withColumn("last", F.col("parts") == 1).drop("parts"))

@@ -91,12 +91,14 @@ def test_near_copies_are_found_among_texts_that_share_a_passage(spark):
 
 
 def test_fingerprints_follow_the_text_only(odd, empty):
-    rows = fingerprints.with_fingerprint(odd).withColumn("self", fingerprints.likeness(F.col("fingerprint"), F.col("fingerprint"))).collect()
+    fixed = fingerprints.with_fingerprint(odd.where("doc_id = 2")).first().fingerprint
+    rows = fingerprints.with_likeness(fingerprints.with_fingerprint(odd).withColumn("fixed", F.lit(fixed)), "fingerprint",
+                                      {"self": "fingerprint", "like_2": "fixed"}).collect()
     prints = {r.doc_id: r.fingerprint for r in rows}
     assert len(rows) == 11 and all(r.self == 1 for r in rows)
     assert prints[1] == prints[3] != prints[2] and prints[5] == prints[6] == prints[7] == "f" * 512
     same = sum(prints[1][k : k + 4] == prints[2][k : k + 4] for k in range(0, 512, 4)) / 128
-    assert same > 0.9
+    assert same > 0.9 and {r.like_2 for r in rows if r.doc_id == 1} == {same}
     assert fingerprints.with_fingerprint(empty).count() == 0
 
 
