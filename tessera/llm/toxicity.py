@@ -2,7 +2,7 @@
 
 The lexicon holds common insults and the words that mark toxic documents in a
 labelled sample. A trie of its terms, walked together with Levenshtein automata,
-accepts each word within one edit of a term, or two of a long one; a swap of
+accepts each word within one edit of a term, or two of a long insult; a swap of
 neighbouring letters is one edit. The words around a hit tell whether
 it is quoted or aimed at somebody; only the latter counts in full.
 """
@@ -30,7 +30,7 @@ OPENING, CLOSING = "\"'“„«‘(", "\"'”“»’)"
 WINDOW = 6  # words before and after a hit that decide about quotation
 QUOTED = 0.2  # what a quoted term counts
 NEAR, FAINT = 0.8, 0.4  # the weights of a misspelled insult, and of what resembles a learned term
-LONG, VERY_LONG = 5, 8  # letters from which a term may have one edit, and two
+LONG, VERY_LONG = 5, 8  # letters from which a term may have one edit, and an insult two
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 MARKS = re.compile(r"[\W_]+")
 
@@ -48,7 +48,7 @@ class Lexicon:
         self.insults: set[int] = set()  # the nodes where common insults end
         self.most = [0]  # the same for the terms that lead through a node, at most
         for term in terms:
-            node, allowed = 0, (len(term) >= LONG) + (len(term) >= VERY_LONG)
+            node, allowed = 0, (len(term) >= LONG) + (len(term) >= VERY_LONG and term in INSULTS)
             self.most[0] = max(self.most[0], allowed)
             for char in term:
                 if char not in self.children[node]:
