@@ -67,6 +67,7 @@ def unpack(page: dict) -> np.ndarray:
     return (values + bases[:, None]).ravel()[: page["n_ids"]]
 
 
+MARKS = ".,!?;:"  # signs that often end a word
 OTHER = "\n"  # stands for a sign that only the whole tokenizer can read
 
 
@@ -98,6 +99,7 @@ class WordEncoder:
             raise ValueError("the tokenizer's tokens hold white space, so words cannot be encoded one by one")
         self.end, self.most_bytes = np.array([end_id], "<u4").tobytes(), most_bytes
         self.forget()
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.letters = Letters()
         for char in filter(str.isalpha, map(chr, range(0x250))):
             plain = self.tokenizer.normalizer.normalize_str(char) if self.tokenizer.normalizer else char
@@ -113,25 +115,26 @@ class WordEncoder:
         self.size = 0  # bytes that the known words take, roughly
 
     def learn(self, words: set[str]) -> None:
-        known, letters, tokenize = self.known, self.letters, self.tokenizer.model.tokenize
+        known, letters, tokenize, data = self.known, self.letters, self.tokenizer.model.tokenize, self.id_bytes
         other, parted = set(), []
         for word in words:
-            core = word.rstrip(".,!?;:")
-            if len(core) < len(word) and core[-1:].isalnum():
+            if word[-1] in MARKS and (core := word.rstrip(MARKS)) and core[-1].isalnum():
                 marks = word[len(core) :]
                 parted.append((word, core, marks))
                 if marks not in known:
                     other.add(marks)
+                if core in known:
+                    continue
                 word = core
-            if word not in known:
-                # The model alone takes a quarter of the time, and needs no more for plain Latin letters.
-                plain = word.translate(letters)
-                if OTHER in plain:
-                    other.add(word)
-                else:
-                    if plain not in known:
-                        known[plain] = pack_ids([t.id for t in tokenize(plain)])
-                    known[word] = known[plain]
+            # The model alone takes a quarter of the time, and needs no more for plain Latin letters.
+            plain = word.translate(letters)
+            if OTHER in plain:
+                other.add(word)
+                continue
+            ids = known.get(plain)
+            if ids is None:
+                ids = known[plain] = b"".join([data[t.id] for t in tokenize(plain)])
+            known[word] = ids
         other = list(other)
         for word, encoding in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
             known[word] = pack_ids(encoding.ids)
