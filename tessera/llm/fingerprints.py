@@ -42,43 +42,35 @@ def signatures(reader: WordReader, texts: list[str], slots: int = SLOTS) -> np.n
     return out
 
 
-def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
+def slots_of(fingerprints: pa.Array) -> np.ndarray:
+    """One row of slots for each fingerprint; a null counts as the empty set."""
+    digits = "".join(fingerprints.fill_null("f" * SLOTS * DIGITS).to_pylist())
+    return np.frombuffer(bytes.fromhex(digits), ">u2").reshape(-1, SLOTS)
+
+
+def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint",
+                     likeness: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """``docs`` with a column ``name``: the fingerprint of column ``text``, in hexadecimal.
 
     Equal texts have equal fingerprints. Null and empty texts, and texts without
     any word, have the fingerprint of the empty set. A column that already has
     the name is replaced; all other columns and rows stay as they are.
+
+    ``likeness`` names further columns, each with the two columns of fingerprints that
+    it compares: the share of slots in which they agree, from 0 to 1.
     """
-    docs = docs.drop(name)
+    docs, likeness = docs.drop(name), likeness or {}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader()
         for batch in batches:
             texts = [t or "" for t in batch.column(text).to_pylist()]
             prints = [row.tobytes().hex() for row in signatures(reader, texts).astype(">u2")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(prints, pa.string())], [*batch.schema.names, name])
-
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, StringType())]))
-
-
-def slots_of(fingerprints: pa.Array) -> np.ndarray:
-    """One row of slots for each fingerprint; a null counts as the empty set."""
-    digits = "".join(fingerprints.fill_null("f" * SLOTS * DIGITS).to_pylist())
-    return np.frombuffer(bytes.fromhex(digits), ">u2").reshape(-1, SLOTS)
-
-
-def with_likeness(prints: DataFrame, fingerprint: str, others: dict[str, str]) -> DataFrame:
-    """``prints`` with the share of slots in which two fingerprints agree, from 0 to 1.
-
-    ``others`` names each new column and the column whose fingerprint ``fingerprint`` is compared with.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = slots_of(batch.column(fingerprint))
-            found = [pa.array((own == slots_of(batch.column(other))).mean(axis=1)) for other in others.values()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, *others])
+            batch = batch.append_column(name, pa.array(prints, pa.string()))
+            shares = [pa.array((slots_of(batch.column(a)) == slots_of(batch.column(b))).mean(axis=1)) for a, b in likeness.values()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *shares], [*batch.schema.names, *likeness])
 
-    return prints.mapInArrow(run, StructType([*prints.schema.fields, *(StructField(name, DoubleType()) for name in others)]))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, StringType()), *(StructField(n, DoubleType()) for n in likeness)]))
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

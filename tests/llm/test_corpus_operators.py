@@ -92,8 +92,8 @@ def test_near_copies_are_found_among_texts_that_share_a_passage(spark):
 
 def test_fingerprints_follow_the_text_only(odd, empty):
     fixed = fingerprints.with_fingerprint(odd.where("doc_id = 2")).first().fingerprint
-    rows = fingerprints.with_likeness(fingerprints.with_fingerprint(odd).withColumn("fixed", F.lit(fixed)), "fingerprint",
-                                      {"self": "fingerprint", "like_2": "fixed"}).collect()
+    compare = {"self": ("fingerprint", "fingerprint"), "like_2": ("fingerprint", "fixed")}
+    rows = fingerprints.with_fingerprint(odd.withColumn("fixed", F.lit(fixed)), likeness=compare).collect()
     prints = {r.doc_id: r.fingerprint for r in rows}
     assert len(rows) == 11 and all(r.self == 1 for r in rows)
     assert prints[1] == prints[3] != prints[2] and prints[5] == prints[6] == prints[7] == "f" * 512
