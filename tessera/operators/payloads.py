@@ -187,8 +187,13 @@ def without_faults(tiles: DataFrame, fault: Column) -> DataFrame:
 
     The check is a filter, so it runs whichever columns are read, also for a mere count.
     """
-    return tiles.where(F.when(fault.isNull(), F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("tile "), F.col("tile_id"), F.lit(": "), fault, F.lit(" payload")))))
+    return tiles.where(unless_fault(F.lit(True), fault))
+
+
+def unless_fault(value: Column, fault: Column) -> Column:
+    """``value``, or a job failure naming the tile if its blob has a fault."""
+    return F.when(fault.isNull(), value).otherwise(
+        F.raise_error(F.concat(F.lit("tile "), F.col("tile_id"), F.lit(": "), fault, F.lit(" payload"))))
 
 
 def attach_summaries(tiles: DataFrame, payloads: DataFrame, fail: bool = True) -> DataFrame:
@@ -205,7 +210,9 @@ def join_summaries(tiles: DataFrame, summaries: DataFrame, fail: bool = True) ->
     joined = tiles.join(summaries.withColumn("_found", F.lit(True)), "data_handle", "left")
     fault = fault_of(F.col("_found").isNotNull(), F.col("decode_error"))
     if fail:
-        return without_faults(joined, fault).select(*tiles.columns, "payload_bytes", "n_segments", "tile_total")
+        # The numbers carry the check too, as Spark may run a caller's filter on them before that on the fault.
+        numbers = [unless_fault(F.col(n), fault).alias(n) for n in ("payload_bytes", "n_segments", "tile_total")]
+        return without_faults(joined, fault).select(*tiles.columns, *numbers)
     return joined.select(*tiles.columns, "payload_bytes", "n_segments", "tile_total",
                          fault.alias("fault"))
 

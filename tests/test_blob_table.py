@@ -6,7 +6,7 @@ import pytest
 
 from tessera.operators import estimation as E
 from tessera.operators import totals as TT
-from tessera.plans import blob_table, durable
+from tessera.plans import blob_table, durable, regions
 
 from builders import BLOBS, ROWS, listing, payloads
 from test_second_runs import write_catalog
@@ -54,6 +54,16 @@ def test_a_missing_blob_fails_comparisons_even_in_a_count(spark):
         TT.tile_length_delta(lst, pay, "roads", 3, 4).count()
 
 
+def test_a_missing_blob_fails_jobs_that_filter_by_numbers(spark):
+    lst, pay = listing(spark, ROWS), payloads(spark, [b for b in BLOBS if b[0] != "h16b"])
+    totals = TT.tile_length_totals(lst, pay, "roads", 4)
+    for job in (TT.empty_live_tiles(lst, pay, "roads", 4), totals.where("n_segments > 0"), totals.where("tile_total > 1").select("tile_id")):
+        with pytest.raises(Exception, match="tile 16: missing"):
+            job.collect()
+    with pytest.raises(Exception, match="tile 16: missing"):
+        regions.road_regions(totals, 2, 1).count()
+
+
 def test_incremental_total_takes_in_late_rows(spark, tmp_path):
     """A row of version 2 arrives after version 3 was stored."""
     late = ROWS.index(("roads", "21", 2, "h21a", False))
