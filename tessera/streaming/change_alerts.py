@@ -2,36 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.operators import payloads as P
 from tessera.streaming.listing_stream import committed_batches, read_listing_stream, run_available
 
 ALERT = "tile_id string, version bigint, old_version bigint, old_total double, new_total double"
-REPLACED = "tile_id string, version bigint, old_version bigint, data_handle string, old_handle string"
+KEPT = "tile_id string, version bigint, data_handle string, old_version bigint, old_handle string"
 
 
-def replaced_rows(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Each row of a tile that replaces its kept row, the one with the greatest version so far, where both have a blob.
+def kept_rows(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each of ``rows`` that becomes its tile's kept row, the one with the greatest version so far, and the row it replaces.
 
-    The state is the kept row: its version and handle, which is null for a deleted tile.
+    ``rows`` (tile_id, version, deleted, data_handle, received_at) are taken in order of
+    arrival, after those that were kept ``earlier``. A deleted tile has a null handle, and a
+    tile's first row a null ``old_version``.
     """
-    version, handle = state.get if state.exists else (-1, None)
-    found = []
-    rows = pd.concat(list(batches)).sort_values(["received_at", "version"])
-    for new_version, deleted, new_handle in zip(rows.version, rows.deleted, rows.data_handle, strict=True):
-        if new_version > version:
-            new_handle = None if deleted or pd.isna(new_handle) else new_handle
-            if handle is not None and new_handle is not None:
-                found.append((key[0], int(new_version), version, new_handle, handle))
-            version, handle = int(new_version), new_handle
-    state.update((version, handle))
-    yield pd.DataFrame(found, columns=["tile_id", "version", "old_version", "data_handle", "old_handle"])
+    live = F.when(~F.col("deleted"), F.col("data_handle")).alias("data_handle")
+    every = rows.select("tile_id", "version", live, "received_at", F.lit(True).alias("new")).union(
+        earlier.select("tile_id", "version", "data_handle", F.lit(None).cast("timestamp"), F.lit(False)))
+    arrival = Window.partitionBy("tile_id").orderBy("new", F.asc_nulls_last("received_at"), "version")
+    greatest = F.max("version").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    kept = every.withColumn("greatest", greatest).where(F.col("version") > F.coalesce("greatest", F.lit(-1)))
+    # Kept rows have rising versions, so the one before is the one replaced.
+    return kept.withColumn("old_handle", F.lag("data_handle").over(arrival)).where("new") \
+        .select("tile_id", "version", "data_handle", F.col("greatest").alias("old_version"), "old_handle")
 
 
 def length_alerts(replaced: DataFrame, payloads: DataFrame, ratio: float) -> DataFrame:
@@ -49,22 +45,23 @@ def tile_total_change_alerts(spark: SparkSession, source: str, payloads: DataFra
                              ratio: float = 0.2, files_per_batch: int = 1) -> DataFrame:
     """Follow the listing in ``source`` and return all alerts so far: tile_id, version, old_version, old_total, new_total.
 
-    The stream's checkpoint holds its position and each tile's kept row. A blob never
-    changes, so the kept handle stands for the kept total; blobs are decoded only when
-    one replaces another, not when tiles first arrive. Each micro-batch writes its own
-    folder, which a replay replaces, so no alert is lost or repeated. Files must arrive
-    in the order of ``received_at``; within a micro-batch, rows are put in order.
+    The stream's checkpoint holds its position, and ``out`` the rows that each
+    micro-batch kept. A blob never changes, so the kept handle stands for the kept
+    total; blobs are decoded only when one replaces another, not when tiles first
+    arrive. Each micro-batch writes its own folders, which a replay replaces, so no
+    alert is lost or repeated. Files must arrive in the order of ``received_at``;
+    within a micro-batch, rows are put in order.
     """
-    def store(replaced: DataFrame, batch_id: int) -> None:
-        # Written once, as its use below would run the stateful step again.
-        landed = f"{out}/replaced/{batch_id}"
-        replaced.write.mode("overwrite").parquet(landed)
-        length_alerts(spark.read.schema(REPLACED).parquet(landed), payloads, ratio).write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
+    def store(rows: DataFrame, batch_id: int) -> None:
+        before = [f"{out}/kept/batch={i}" for i in committed_batches(spark, f"{out}/kept") if i < batch_id]
+        earlier = spark.read.schema(KEPT).parquet(*before) if before else spark.createDataFrame([], KEPT)
+        landed = f"{out}/kept/batch={batch_id}"
+        kept_rows(rows, earlier).write.mode("overwrite").parquet(landed)
+        replaced = spark.read.schema(KEPT).parquet(landed).where("data_handle is not null and old_handle is not null")
+        length_alerts(replaced, payloads, ratio).write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
 
     rows = read_listing_stream(spark, source, files_per_batch).where(F.col("layer") == layer) \
         .select("tile_id", "version", "deleted", "data_handle", "received_at")
-    replaced = rows.groupBy("tile_id").applyInPandasWithState(
-        replaced_rows, REPLACED, "version bigint, data_handle string", "append", GroupStateTimeout.NoTimeout)
-    run_available(replaced.writeStream.outputMode("append").foreachBatch(store), checkpoint)
+    run_available(rows.writeStream.outputMode("append").foreachBatch(store), checkpoint)
     batches = [f"{out}/alerts/batch={i}" for i in committed_batches(spark, f"{out}/alerts")]
     return spark.read.schema(ALERT).parquet(*batches) if batches else spark.createDataFrame([], ALERT)

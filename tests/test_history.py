@@ -111,6 +111,16 @@ def test_alerts_do_not_depend_on_batches_and_restarts(spark, catalog, tmp_path):
         assert sorted(follow()) == sorted(got)
 
 
+def test_kept_rows_need_no_python_for_each_tile(spark):
+    rows = spark.createDataFrame([("1", 2, False, "b", None), ("1", 1, False, "a", None), ("1", 1, False, "a", None), ("2", 3, True, None, None)],
+                                 "tile_id string, version long, deleted boolean, data_handle string, received_at timestamp")
+    earlier = spark.createDataFrame([("1", 0, "z", None, None), ("2", 3, "y", None, None)], change_alerts.KEPT)
+    kept = change_alerts.kept_rows(rows, earlier)
+    assert sorted(map(tuple, kept.collect())) == [("1", 1, "a", 0, "z"), ("1", 2, "b", 1, "a")]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
 def test_empty_layer(spark, tmp_path):
     root = write_catalog(spark, str(tmp_path), [("roads", "16", 0, "h", False)], [("h", encode([]))])
     assert history.segment_history_table(spark, root, "absent").count() == 0
