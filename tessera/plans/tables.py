@@ -34,12 +34,12 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
-                partition_by: list[str] | None = None, options: dict[str, str] | None = None) -> None:
+                partition_by: list[str] | None = None) -> None:
     """Append rows whose key is not yet stored at ``path`` (idempotent append)."""
     existing = _read_or_none(spark, path)
     if existing is not None:
         rows = rows.join(existing.select(*key).distinct(), key, "left_anti")
-    writer = rows.write.mode("append").options(**(options or {}))
+    writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -100,33 +100,36 @@ def ingest_tile_payloads(spark: SparkSession, payloads: DataFrame, table_path: s
     handle stored with different bytes, in this load or an earlier one, is a
     conflict: all its rows are in the quarantine, and the table returned has
     none of them. Conflicts are found on SHA-256 digests, so only handles and
-    digests are shuffled for the check. The table is range-partitioned and
-    sorted by handle in small pages, so a lookup of a few handles skips most pages.
+    digests are shuffled for the check; the payloads are shuffled once, into the
+    order of the table. It is range-partitioned and sorted by handle in small
+    pages, so a lookup of a few handles skips most pages.
     """
     empty = lambda schema: spark.createDataFrame([], schema)
     stored = _read_or_none(spark, table_path, BLOB) or empty(BLOB)
     known = (_read_or_none(spark, quarantine_path, HELD) or empty(HELD)).select("data_handle").distinct()
-    digested = payloads.select("data_handle", "payload", "uploaded_at",
-                               F.sha2("payload", 256).alias("_digest"))
-    digests = digested.select("data_handle", "_digest", "uploaded_at")
+    digests = payloads.select("data_handle", F.sha2("payload", 256).alias("digest"))
     new = digests.select("data_handle").distinct()
-    earlier = stored.join(new, "data_handle", "left_semi").select("data_handle", "digest", "uploaded_at")
-    per_handle = digests.union(earlier).groupBy("data_handle").agg(
-        F.count_distinct("_digest").alias("_variants"), F.min("uploaded_at").alias("_first_upload"))
-    conflicts = per_handle.where(F.col("_variants") > 1).select("data_handle").union(known.join(new, "data_handle", "left_semi")).distinct()
-    every = digested.select("data_handle", "payload", "uploaded_at").union(stored.select("data_handle", "payload", "uploaded_at"))
+    earlier = stored.join(new, "data_handle", "left_semi").select("data_handle", "digest")
+    differing = digests.union(earlier).groupBy("data_handle").agg(F.count_distinct("digest").alias("variants")).where("variants > 1")
+    found = session.work_path(spark, "conflicts", unique=True)
+    differing.select("data_handle").union(known.join(new, "data_handle", "left_semi")).distinct().write.parquet(found)
+    conflicts = spark.read.schema("data_handle string").parquet(found)
+    rows = payloads.select("data_handle", "payload", "uploaded_at")
+    every = rows.union(stored.select("data_handle", "payload", "uploaded_at"))
     # The few conflicts are looked for where payloads are scanned; the join drops what a search for very many may leave.
     quarantined = P.referenced_blobs(every, conflicts).join(conflicts, "data_handle", "left_semi").select(
         "data_handle", "payload", "uploaded_at", F.lit("conflicting_payloads").alias("reason")).distinct()
     append_new(spark, quarantined, quarantine_path, ["data_handle", "payload", "uploaded_at"])
-    blobs = digested.join(per_handle.where(F.col("_variants") == 1), "data_handle") \
-        .join(known, "data_handle", "left_anti") \
-        .where(F.col("uploaded_at") == F.col("_first_upload")) \
-        .dropDuplicates(["data_handle"]) \
-        .select("data_handle", "payload", F.length("payload").cast("int").alias("payload_bytes"),
-                F.col("_first_upload").alias("uploaded_at"), F.col("_digest").alias("digest"))
-    ordered = blobs.repartitionByRange(partitions, "data_handle") if partitions else blobs.repartitionByRange("data_handle")
-    append_new(spark, ordered.sortWithinPartitions("data_handle"), table_path, ["data_handle"], options=SMALL_PAGES)
+    # Handles that must not be added come along without a payload. They sort before the
+    # blobs of the same handle, whose first row is then not one to add.
+    left_out = conflicts.union(stored.select("data_handle")).select("data_handle", F.lit(None).cast("binary"), F.lit(None).cast("timestamp"))
+    candidates = rows.dropna().union(left_out)
+    ordered = candidates.repartitionByRange(partitions, "data_handle") if partitions else candidates.repartitionByRange("data_handle")
+    first = F.row_number().over(Window.partitionBy("data_handle").orderBy("uploaded_at"))
+    blobs = ordered.withColumn("_row", first).where("_row = 1 and payload is not null").select(
+        "data_handle", "payload", F.length("payload").cast("int").alias("payload_bytes"), "uploaded_at", F.sha2("payload", 256).alias("digest"))
+    blobs.write.mode("append").options(**SMALL_PAGES).parquet(table_path)
+    session.write_marker(spark, f"{table_path}/_SUCCESS")
     return ingested_payloads(spark, table_path, quarantine_path)
 
 
