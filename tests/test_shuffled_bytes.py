@@ -7,7 +7,7 @@ import uuid
 
 import pytest
 
-from tessera.plans import tables
+from tessera.plans import chunk_store, tables
 
 from builders import payloads
 
@@ -39,3 +39,10 @@ def test_ingestion_shuffles_payloads_once(spark, tmp_path, shuffled):
     ingest = lambda: tables.ingest_tile_payloads(spark, spark.read.parquet(store), str(tmp_path / "table"), str(tmp_path / "held"))
     assert WHOLE <= shuffled(ingest) < 1.5 * WHOLE
     assert {r.data_handle: bytes(r.payload) for r in ingest().collect()} == dict(BLOBS)
+
+
+def test_chunk_store_shuffles_chunks_to_store_and_to_check_them(spark, tmp_path, shuffled):
+    store = str(tmp_path / "raw")
+    payloads(spark, BLOBS).write.parquet(store)
+    refs = spark.createDataFrame([("roads", 1, handle) for handle, _ in BLOBS], "layer string, version long, data_handle string")
+    assert shuffled(lambda: chunk_store.write_chunk_store(refs, spark.read.parquet(store), str(tmp_path / "chunks"))) < 4 * WHOLE
