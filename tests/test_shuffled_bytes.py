@@ -28,8 +28,9 @@ def shuffled(spark):
             spark.sparkContext.setLocalProperty("spark.job.description", None)
         context.listenerBus().waitUntilEmpty()
         done = {s for job in context.statusTracker().getJobIdsForGroup(group) for s in context.statusTracker().getJobInfo(job).get().stageIds()}
-        # Stages that were skipped have shuffled nothing.
-        return sum(context.statusStore().lastStageAttempt(s).shuffleWriteBytes() for s in done)
+        # In a long session Spark forgets skipped stages, which have shuffled nothing.
+        known = [s for s in done if context.statusTracker().getStageInfo(s).isDefined()]
+        return sum(context.statusStore().lastStageAttempt(s).shuffleWriteBytes() for s in known)
     return run
 
 
@@ -45,4 +46,4 @@ def test_chunk_store_shuffles_chunks_to_store_and_to_check_them(spark, tmp_path,
     store = str(tmp_path / "raw")
     payloads(spark, BLOBS).write.parquet(store)
     refs = spark.createDataFrame([("roads", 1, handle) for handle, _ in BLOBS], "layer string, version long, data_handle string")
-    assert shuffled(lambda: chunk_store.write_chunk_store(refs, spark.read.parquet(store), str(tmp_path / "chunks"))) < 4 * WHOLE
+    assert WHOLE <= shuffled(lambda: chunk_store.write_chunk_store(refs, spark.read.parquet(store), str(tmp_path / "chunks"))) < 4 * WHOLE
