@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -67,7 +68,6 @@ def unpack(page: dict) -> np.ndarray:
     return (values + bases[:, None]).ravel()[: page["n_ids"]]
 
 
-MARKS = ".,!?;:"  # signs that often end a word
 OTHER = "\n"  # stands for a sign that only the whole tokenizer can read
 
 
@@ -78,8 +78,18 @@ class Letters(dict):
         return OTHER
 
 
-def pack_ids(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+class KnownWords(dict):
+    """The ids of each word as bytes; ``encode`` gives those of a word that is asked for the first time."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__({"": b""})
+        self.encode = encode
+        self.size = 0  # bytes that the words take, roughly
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.encode(word)
+        self.size += len(word) + WORD_BYTES
+        return ids
 
 
 class WordEncoder:
@@ -98,8 +108,12 @@ class WordEncoder:
         if [i for e in apart for i in e.ids] != together[0].ids:
             raise ValueError("the tokenizer's tokens hold white space, so words cannot be encoded one by one")
         self.end, self.most_bytes = np.array([end_id], "<u4").tobytes(), most_bytes
-        self.forget()
+        self.known = KnownWords(self.encode_word)
         self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.tokenize = self.tokenizer.model.tokenize
+        # Signs that can be cut off a word's end: no added token, which is read before all else, has them.
+        added = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = "".join(set(string.punctuation) - set("_'" + added))
         self.letters = Letters()
         for char in filter(str.isalpha, map(chr, range(0x250))):
             plain = self.tokenizer.normalizer.normalize_str(char) if self.tokenizer.normalizer else char
@@ -107,49 +121,30 @@ class WordEncoder:
             if len(pieces) == 1:
                 self.letters[ord(char)] = pieces[0][0]
         probe = "".join(map(chr, self.letters))
-        if self.tokenizer.encode(probe, add_special_tokens=False).ids != [t.id for t in self.tokenizer.model.tokenize(probe.translate(self.letters))]:
+        if self.tokenizer.encode(probe, add_special_tokens=False).ids != [t.id for t in self.tokenize(probe.translate(self.letters))]:
             self.letters.clear()
 
-    def forget(self) -> None:
-        self.known: dict[str, bytes] = {"": b""}
-        self.size = 0  # bytes that the known words take, roughly
-
-    def learn(self, words: set[str]) -> None:
-        known, letters, tokenize, data = self.known, self.letters, self.tokenizer.model.tokenize, self.id_bytes
-        other, parted = set(), []
-        for word in words:
-            if word[-1] in MARKS and (core := word.rstrip(MARKS)) and core[-1].isalnum():
-                marks = word[len(core) :]
-                parted.append((word, core, marks))
-                if marks not in known:
-                    other.add(marks)
-                if core in known:
-                    continue
-                word = core
-            # The model alone takes a quarter of the time, and needs no more for plain Latin letters.
-            plain = word.translate(letters)
-            if OTHER in plain:
-                other.add(word)
-                continue
-            ids = known.get(plain)
-            if ids is None:
-                ids = known[plain] = b"".join([data[t.id] for t in tokenize(plain)])
-            known[word] = ids
-        other = list(other)
-        for word, encoding in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
-            known[word] = pack_ids(encoding.ids)
-        for word, core, marks in parted:
-            known[word] = known[core] + known[marks]
-        self.size += sum(map(len, words)) + WORD_BYTES * len(words)
+    def encode_word(self, word: str) -> bytes:
+        core = word.rstrip(self.marks)
+        if core and core != word and core[-1].isalnum():
+            return self.known[core] + self.known[word[len(core) :]]
+        # The model alone takes a quarter of the time, and needs no more for plain Latin letters.
+        plain = word.translate(self.letters)
+        if OTHER in plain:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
+        # In ASCII it is the word in another case; else it may be spelled like another word.
+        if plain != word and plain.isascii():
+            return self.known[plain]
+        data = self.id_bytes
+        return b"".join([data[t.id] for t in self.tokenize(plain)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian 32-bit integers."""
-        if self.size > self.most_bytes:
-            self.forget()
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        self.learn(set().union(*words).difference(self.known))
-        known = self.known
-        return [b"".join([*map(known.__getitem__, own), self.end]) for own in words]
+        if self.known.size > self.most_bytes:
+            self.known = KnownWords(self.encode_word)
+        ids_of = self.known.__getitem__
+        return [b"".join([*map(ids_of, text.replace("\n", " ").split(" ")), self.end]) for text in texts]
 
 
 @functools.cache

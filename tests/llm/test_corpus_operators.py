@@ -145,6 +145,22 @@ def test_encoder_forgets_words_without_harm():
         assert encoder.encode([text]) == [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4").tobytes()]
 
 
+def test_encoder_tells_words_from_wrongly_decoded_ones():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer = token_files.WordEncoder(open(path).read(), 2), Tokenizer.from_file(path)
+    # Made up for the test: the second word is the first one's UTF-8 bytes read as Latin-1.
+    for text in ("\u00e9lan", "\u00c3\u00a9lan", "\u00c3\u00a9lan \u00e9lan", "Word### WORD (word)*** don't' x<|endoftext|>", "a_ a_b_ 7%% ###"):
+        assert encoder.encode([text]) == [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4").tobytes()]
+
+
+def test_encoder_keeps_one_entry_for_a_word_and_its_marks():
+    encoder = token_files.WordEncoder(open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read(), 2)
+    calls, encode = [], encoder.tokenize
+    encoder.tokenize = lambda word: calls.append(word) or encode(word)
+    encoder.encode(["word Word word, WORD### word*** (word)"])
+    assert calls == ["word"]
+
+
 def test_encoder_refuses_tokens_with_white_space():
     with pytest.raises(ValueError, match="white space"):
         token_files.WordEncoder(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read(), 2)
