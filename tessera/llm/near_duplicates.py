@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.common import saved
-from tessera.llm.text_arrays import WordReader, mix, slices
+from tessera.llm.text_arrays import WordReader, mix, slices, small_batches
 from tessera.operators.components import components
 
 # Shingles found in fewer than this share of the documents count as equally
@@ -103,7 +103,7 @@ def common_shingles(docs: DataFrame) -> tuple[list[int], list[int], int]:
             less = int(np.partition(count, len(count) - most - 1)[len(count) - most - 1])
             return shingle[count > less], count[count > less] - less, less
 
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             documents += len(texts)
             for part in slices(texts):
@@ -138,7 +138,7 @@ def common_shingles(docs: DataFrame) -> tuple[list[int], list[int], int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, wanted = ShingleSets(), sent.value
         total = np.zeros(len(wanted), np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for part in slices(texts):
                 shingle = sets.read(texts[part])[1]
@@ -294,7 +294,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, sampler, rare = ShingleSets(), Sampler(), Rarity(*known.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, prints = batch.column("text").to_pylist(), batch.column("text_md5").to_pylist()
             content, bands = [f"-{p}" for p in prints], [None] * len(texts)
             for part in slices(texts):
@@ -322,7 +322,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, seen = ShingleSets(), set()
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column("text").to_pylist()
             content, stored = [], []
             for part in slices(texts):

@@ -7,6 +7,8 @@ import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 STEP = 0xD6E8FEB86659FD93
@@ -31,6 +33,16 @@ def slices(texts: list[str], chars: int = 300_000) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in runs of about ``most`` bytes of ``text``, so that few texts are Python strings at once."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+        runs = np.cumsum(sizes, dtype=np.int64) // most
+        starts = np.flatnonzero(np.diff(runs, prepend=-1))
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(runs)], strict=False):
+            yield batch.slice(start, end - start)
+
+
 @functools.cache
 def categories() -> np.ndarray:
     """The Unicode category (``Lu``, ``Nd``, ...) of each code point.

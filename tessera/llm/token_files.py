@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import ranges_before
-from tessera.llm.text_arrays import slices
+from tessera.llm.text_arrays import slices, small_batches
+from tessera.session import arrow_rows
 
 BLOCK = 128
 PAGE = 1 << 16  # ids in a page, unless one document has more
+BATCH = 1000  # texts that a task sends to Python at once
 WORD_BYTES = 200  # what a known word takes beside its letters
 PERCENTILE = 0.9  # share of a block that its bit width must hold
 
@@ -170,7 +172,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             row = {"part": TaskContext.get().partitionId(), "first": first, "doc_ids": ids, "lengths": lengths}
             return pa.RecordBatch.from_pylist([row | pack(np.frombuffer(b"".join(held), "<u4"))], schema=PAGE_SCHEMA)
 
-        for batch in batches:
+        for batch in small_batches(batches):
             encoder = encoder or word_encoder(spec.value, end_id)
             names, texts = batch.column("doc_id").to_pylist(), [t or "" for t in batch.column("text").to_pylist()]
             for part in slices(texts):
@@ -186,7 +188,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             yield page()
 
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(run, PAGE_COLUMNS).write.parquet(path)
+    with arrow_rows(docs.sparkSession, BATCH):
+        ordered.mapInArrow(run, PAGE_COLUMNS).write.parquet(path)
 
 
 PAGE_COLUMNS = ("part int, first long, doc_ids array<long>, lengths array<long>, n_ids long, bases binary, widths binary, "

@@ -8,12 +8,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tessera.llm import (decontamination, fingerprints, jobs, language, mixing, near_duplicates, quality, site_style,
-                         token_counts, token_files, toxicity)
+                         text_arrays, token_counts, token_files, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, fingerprint string, part int"
 
@@ -90,6 +91,14 @@ def test_near_copies_are_found_among_texts_that_share_a_passage(spark):
     assert found == {i: i % 1000 for i, _, _ in rows}
 
 
+def test_small_batches_hold_all_rows_in_order():
+    texts = ["a" * 60, None, "", "b" * 250, "\u00e9" * 40, "c", None]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(7)), "text": pa.array(texts, pa.string())})
+    parts = list(text_arrays.small_batches(iter([batch, batch.slice(0, 0), batch.slice(5)]), 100))
+    assert [i for p in parts for i in p.column("id").to_pylist()] == [*range(7), 5, 6]
+    assert [p.num_rows for p in parts] == [3, 4, 2]
+
+
 def test_fingerprints_follow_the_text_only(odd, empty):
     fixed = fingerprints.with_fingerprint(odd.where("doc_id = 2")).first().fingerprint
     compare = {"self": ("fingerprint", "fingerprint"), "like_2": ("fingerprint", "fixed")}
@@ -137,6 +146,23 @@ def test_token_files_round_trip(spark, odd, odd_rows, empty, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_token_files_send_few_long_texts_at_once(spark, tmp_path, monkeypatch):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, sizes = spark.conf.get(key), tmp_path / "sizes"
+    sizes.mkdir()
+
+    def seen(batches):
+        for batch in batches:
+            (sizes / f"{batch.num_rows}").touch()
+            yield batch
+
+    monkeypatch.setattr(token_files, "small_batches", seen)
+    docs = spark.range(2500).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text")).coalesce(1)
+    token_files.write_token_files(docs, str(tmp_path / "ids"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    found = [int(p.name) for p in sizes.iterdir()]
+    assert found and max(found) <= token_files.BATCH and spark.conf.get(key) == before
+
+
 def test_encoder_forgets_words_without_harm():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoder, tokenizer = token_files.WordEncoder(open(path).read(), 2, most_bytes=10_000), Tokenizer.from_file(path)
