@@ -81,50 +81,56 @@ def merged(shingles: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nda
     return shingle[new], np.add.reduceat(count, new) if len(new) else count
 
 
+def frequent_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums up a task's texts: (shingle, found) for each shingle that may be common, with a lower bound of its frequency.
+
+    While it reads, it subtracts the same amount from all counts whenever too many
+    shingles are left, at most a quarter of what COMMON of the texts would reach.
+    At the end it subtracts up to half of that, so that shingles which were only
+    read last are not given out. Shingle -1 has all that was subtracted from each
+    count, and -2 the number of texts.
+    """
+    sets, kept, documents, read, lost = ShingleSets(), [[], []], 0, 0, 0
+    held, limit = 0, MERGE
+
+    def cut(less: int = 0) -> tuple[np.ndarray, np.ndarray, int]:
+        shingle, count = merged(*kept)
+        most = int(4 * read / (COMMON * documents)) + 1
+        if len(count) > most:
+            less = max(less, int(np.partition(count, len(count) - most - 1)[len(count) - most - 1]))
+        return shingle[count > less], count[count > less] - less, less
+
+    for batch in small_batches(batches):
+        texts = [t or "" for t in batch.column("text").to_pylist()]
+        documents += len(texts)
+        for part in slices(texts):
+            _, shingle, _, _ = sets.read(texts[part])
+            kept[0].append(shingle)
+            kept[1].append(np.ones(len(shingle), np.int64))
+            read, held = read + len(shingle), held + len(shingle)
+            if held > limit:
+                shingle, count, less = cut()
+                kept, lost, held = [[shingle], [count]], lost + less, len(shingle)
+                limit = max(MERGE, 2 * held)
+    if read:
+        shingle, count, less = cut(max(int(COMMON * documents / 2) - lost, 0))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(shingle.astype(np.int64), [-1, -2])), pa.array(np.append(count, [lost + less, documents]))],
+            ["shingle", "found"])
+    elif documents:
+        yield pa.RecordBatch.from_arrays([pa.array([-2]), pa.array([documents])], ["shingle", "found"])
+
+
 def common_shingles(docs: DataFrame) -> tuple[list[int], list[int], int]:
     """What Rarity takes: all shingles that at least the share COMMON of ``docs`` holds,
     the number of documents that hold each, and the number of documents.
 
-    Each task keeps a frequent-items summary: it subtracts the same amount from
-    all counts, at most a quarter of what COMMON of its documents would reach,
-    until few are left. The sums plus all that was subtracted bound each
-    frequency from above, so no common shingle is lost; a second pass then
-    counts the few candidates exactly.
+    Each task gives the shingles that are frequent among its own texts. The sums
+    plus all that the tasks subtracted bound each frequency from above, so no
+    common shingle is lost; a second pass then counts the few candidates exactly.
     """
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, kept, documents, read, lost = ShingleSets(), [[], []], 0, 0, 0
-        held, limit = 0, MERGE
-
-        def cut() -> tuple[np.ndarray, np.ndarray, int]:
-            shingle, count = merged(*kept)
-            most = int(4 * read / (COMMON * documents)) + 1
-            if len(count) <= most:
-                return shingle, count, 0
-            less = int(np.partition(count, len(count) - most - 1)[len(count) - most - 1])
-            return shingle[count > less], count[count > less] - less, less
-
-        for batch in small_batches(batches):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            documents += len(texts)
-            for part in slices(texts):
-                _, shingle, _, _ = sets.read(texts[part])
-                kept[0].append(shingle)
-                kept[1].append(np.ones(len(shingle), np.int64))
-                read, held = read + len(shingle), held + len(shingle)
-                if held > limit:
-                    shingle, count, less = cut()
-                    kept, lost, held = [[shingle], [count]], lost + less, len(shingle)
-                    limit = max(MERGE, 2 * held)
-        if read:
-            shingle, count, less = cut()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(shingle.astype(np.int64), [-1, -2])), pa.array(np.append(count, [lost + less, documents]))],
-                ["shingle", "found"])
-        elif documents:
-            yield pa.RecordBatch.from_arrays([pa.array([-2]), pa.array([documents])], ["shingle", "found"])
-
     texts = docs.select("text")
-    sums = saved(texts.mapInArrow(summarise, "shingle long, found long").groupBy("shingle").agg(F.sum("found").alias("found")),
+    sums = saved(texts.mapInArrow(frequent_shingles, "shingle long, found long").groupBy("shingle").agg(F.sum("found").alias("found")),
                  "shingle-summary")
     totals = {r.shingle: r.found for r in sums.where("shingle < 0").collect()}
     documents, lost = totals.get(-2, 0), totals.get(-1, 0)

@@ -91,6 +91,20 @@ def test_near_copies_are_found_among_texts_that_share_a_passage(spark):
     assert found == {i: i % 1000 for i, _, _ in rows}
 
 
+def test_common_shingles_are_counted_from_short_summaries(spark, monkeypatch):
+    passage, texts = prose(800, 12), []
+    for i in range(1200):  # four copies of each text; every 60th text also has the passage
+        texts.append(prose(3000 + i // 4, 30) + (f" {passage}" if i % 60 == 0 else ""))
+    stored = {}
+    monkeypatch.setattr(near_duplicates, "saved", lambda df, name: stored.setdefault(name, df.cache()))
+    docs = table(spark, [(i, t, "a") for i, t in enumerate(texts)]).coalesce(1)
+    shingles, found, documents = near_duplicates.common_shingles(docs)
+    counts = Counter(near_duplicates.ShingleSets().read(texts)[1].tolist())
+    assert documents == 1200
+    assert dict(zip(shingles, found, strict=True)) == {s: n for s, n in counts.items() if n >= 12}
+    assert len(shingles) == 8 and stored["shingle-summary"].count() < 50 < len(counts)
+
+
 def test_small_batches_hold_all_rows_in_order():
     texts = ["a" * 60, None, "", "b" * 250, "\u00e9" * 40, "c", None]
     batch = pa.RecordBatch.from_pydict({"id": list(range(7)), "text": pa.array(texts, pa.string())})
